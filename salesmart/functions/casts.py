@@ -44,10 +44,9 @@ def lenient_int(c) -> Column:
     'abc', '1e2', '' and values outside the int range give null.
     """
     t = trim_space(c)
-    whole = F.regexp_extract(t, r"^([+-]?)([0-9]*)", 0)
-    digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    text = F.when(digits == F.lit(""), F.concat(whole, F.lit("0"))).otherwise(whole)
-    return F.when(t.rlike(_INTEGER_LIKE), text.try_cast("int"))
+    whole = F.substring_index(t, ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(t.rlike(_INTEGER_LIKE), value)
 
 
 def normalize_key(c) -> Column:

@@ -65,21 +65,15 @@ def clean_headers(headers: DataFrame, group: str = "landed_at") -> DataFrame:
     date becomes 9999-12-31, a missing time '99:99:99', and keyless rows go.
     """
     typed = type_headers(headers).filter(F.col("order_id").isNotNull())
-    best = typed.groupBy(group, "order_id").agg(
-        F.min(
-            F.struct(
-                F.col("order_date").isNull().alias("date_missing"),
-                F.col("order_date").alias("order_date"),
-                F.col("order_time").isNull().alias("time_missing"),
-                F.col("order_time").alias("order_time"),
-            )
-        ).alias("_b")
+    w = Window.partitionBy(group, "order_id").orderBy(
+        F.col("order_date").asc_nulls_last(), F.col("order_time").asc_nulls_last()
     )
+    best = typed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     return best.select(
         group,
         "order_id",
-        F.coalesce(F.col("_b.order_date"), F.lit(DATE_SENTINEL)).alias("order_date"),
-        F.coalesce(F.col("_b.order_time"), F.lit(TIME_SENTINEL)).alias("order_time"),
+        F.coalesce(F.col("order_date"), F.lit(DATE_SENTINEL)).alias("order_date"),
+        F.coalesce(F.col("order_time"), F.lit(TIME_SENTINEL)).alias("order_time"),
     )
 
 
@@ -104,15 +98,14 @@ def clean_lines(lines: DataFrame, group: str = "landed_at") -> DataFrame:
     order_id, pizza_id, quantity is kept; then the quantity is typed, so a
     junk quantity survives as null.
     """
-    best = complete_lines(lines).groupBy(group, "order_details_id").agg(
-        F.min(F.struct("order_id", "pizza_id", "quantity")).alias("_b")
-    )
+    w = Window.partitionBy(group, "order_details_id").orderBy("order_id", "pizza_id", "quantity")
+    best = complete_lines(lines).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     return best.select(
         group,
         F.col("order_details_id").alias("line_id"),
-        F.col("_b.order_id").alias("order_id"),
-        F.col("_b.pizza_id").alias("sku"),
-        lenient_int(F.col("_b.quantity")).alias("quantity"),
+        "order_id",
+        F.col("pizza_id").alias("sku"),
+        lenient_int("quantity").alias("quantity"),
     )
 
 

@@ -90,10 +90,16 @@ class Warehouse:
         return feed_rows(self.spark, self.source_dir, feed)
 
     def order_runs(self) -> DataFrame:
-        return runs_of({f: self.feed(f).select("landed_at") for f in ORDER_FEEDS})
+        """One row per order run (a small table: one row per arrival time)."""
+        return self.materialize(
+            "order_runs", lambda: runs_of({f: self.feed(f).select("landed_at") for f in ORDER_FEEDS})
+        )
 
     def catalog_runs(self) -> DataFrame:
-        return runs_of({f: self.feed(f).select("landed_at") for f in CATALOG_FEEDS})
+        """One row per catalog run."""
+        return self.materialize(
+            "catalog_runs", lambda: runs_of({f: self.feed(f).select("landed_at") for f in CATALOG_FEEDS})
+        )
 
     # ------------------------------------------------------------ silver
 
