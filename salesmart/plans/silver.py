@@ -119,7 +119,21 @@ def order_batches(headers: DataFrame, lines: DataFrame, runs: DataFrame) -> Data
     """
     ch = rows_per_run(clean_headers(headers), runs, "orders").drop("landed_at")
     cl = rows_per_run(clean_lines(lines), runs, "order_details").drop("landed_at")
-    return ch.join(cl, ["run_at", "order_id"], "left").select("run_at", *ORDER_LINE_COLUMNS)
+    keys = ["run_at", "order_id"]
+    # Equal to ch LEFT JOIN cl, written as an inner join (adaptive execution
+    # can split a skewed key on either side) plus the headers whose key has
+    # no line, found against the distinct line keys (a hot order is one row).
+    matched = cl.join(ch, keys).select("run_at", *ORDER_LINE_COLUMNS)
+    lineless = ch.join(cl.select(*keys).distinct(), keys, "left_anti").select(
+        "run_at",
+        "order_id",
+        "order_date",
+        "order_time",
+        F.lit(None).cast("string").alias("line_id"),
+        F.lit(None).cast("string").alias("sku"),
+        F.lit(None).cast("int").alias("quantity"),
+    )
+    return matched.unionByName(lineless)
 
 
 def fold_order_lines(batches: DataFrame) -> DataFrame:
