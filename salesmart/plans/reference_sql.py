@@ -212,3 +212,176 @@ EXPAND_COMPONENTS = f"""WITH {EXPANDED_CTES.strip()}
 SELECT line_id, order_date, year_month, sku, name, size, category, component, quantity,
        CAST(weight AS INTEGER) AS weight, CAST(component_units AS INTEGER) AS component_units
 FROM expanded"""
+
+
+def _over_priced(body: str) -> str:
+    return f"WITH {PRICED_LINES_CTES.strip()}\n{body}"
+
+
+def _over_history(body: str) -> str:
+    return f"WITH {PRICE_HISTORY_CTES.strip()}\n{body}"
+
+
+def _over_lines(body: str) -> str:
+    return f"WITH {ORDER_LINES_CTES.strip()}\n{body}"
+
+
+_VALUE = "CASE WHEN price IS NOT NULL AND quantity IS NOT NULL THEN price * quantity END"
+
+REVENUE_WITH_QUANTITY = _over_priced(f"""
+SELECT year_month, category, CAST(sum({_VALUE}) AS DECIMAL(25,2)) AS sales_value,
+       CAST(sum(quantity) AS BIGINT) AS units, count(line_id) AS lines
+FROM priced_lines GROUP BY year_month, category""")
+
+UNITS_SOLD_BY_PRODUCT = _over_priced("""
+SELECT year_month, name, CAST(sum(quantity) AS BIGINT) AS units, count(line_id) AS lines,
+       count(DISTINCT order_id) AS orders
+FROM priced_lines GROUP BY year_month, name""")
+
+DAILY_REVENUE = _over_priced(f"""
+SELECT order_date, count(DISTINCT order_id) AS orders, count(line_id) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum({_VALUE}) AS DECIMAL(25,2)) AS sales_value
+FROM priced_lines GROUP BY order_date""")
+
+AVERAGE_ORDER_VALUE = _over_priced(f"""
+SELECT year_month, count(*) AS orders, CAST(sum(v) AS DECIMAL(25,2)) AS sales_value,
+       CAST(sum(v) AS DOUBLE) / count(*) AS avg_order_value, CAST(sum(l) AS DOUBLE) / count(*) AS avg_lines
+FROM (SELECT order_id, year_month, sum({_VALUE}) AS v, count({_VALUE}) AS n, count(line_id) AS l
+      FROM priced_lines GROUP BY order_id, year_month) WHERE n > 0
+GROUP BY year_month""")
+
+HOURLY_ORDER_PROFILE = _over_lines("""
+SELECT CAST(isodow(order_date) AS INTEGER) AS weekday,
+       CASE WHEN regexp_full_match(order_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+            THEN CAST(substr(order_time, 1, 2) AS INTEGER) END AS hour,
+       count(DISTINCT order_id) AS orders
+FROM order_lines WHERE order_date <> DATE '9999-12-31' GROUP BY ALL""")
+
+REVENUE_ROLLUP = _over_priced("""
+SELECT CAST(3 - (grouping(year_month) + grouping(category) + grouping(name)) AS INTEGER) AS level,
+       year_month, category, name, CAST(sum(price) AS DECIMAL(24,2)) AS revenue, count(*) AS lines
+FROM priced_lines GROUP BY ROLLUP (year_month, category, name)""")
+
+PIVOT_SIZE_BY_MONTH = _over_priced("""
+SELECT year_month,
+       CAST(sum(CASE WHEN size = 'S' THEN price END) AS DECIMAL(14,2)) AS s,
+       CAST(sum(CASE WHEN size = 'M' THEN price END) AS DECIMAL(14,2)) AS m,
+       CAST(sum(CASE WHEN size = 'L' THEN price END) AS DECIMAL(14,2)) AS l,
+       CAST(sum(CASE WHEN size = 'XL' THEN price END) AS DECIMAL(14,2)) AS xl,
+       CAST(sum(CASE WHEN size = 'XXL' THEN price END) AS DECIMAL(14,2)) AS xxl,
+       CAST(sum(CASE WHEN size IS NULL OR size NOT IN ('S', 'M', 'L', 'XL', 'XXL') THEN price END)
+            AS DECIMAL(14,2)) AS other
+FROM priced_lines GROUP BY year_month""")
+
+SIZE_MIX_SHARE = _over_priced("""
+SELECT year_month, size, count(*) AS lines,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY year_month) AS share
+FROM priced_lines WHERE line_id IS NOT NULL GROUP BY year_month, size""")
+
+TOP_PRODUCTS_PER_MONTH = f"""WITH {PRICED_LINES_CTES.strip()},
+mart AS (SELECT year_month, name, CAST(sum(price) AS DECIMAL(14,2)) AS monthly_total
+         FROM priced_lines GROUP BY year_month, name)
+SELECT year_month, name, monthly_total, CAST(rk AS INTEGER) AS rank FROM (
+  SELECT *, rank() OVER (PARTITION BY year_month ORDER BY monthly_total DESC) AS rk
+  FROM mart WHERE name IS NOT NULL AND monthly_total IS NOT NULL) WHERE rk <= 5"""
+
+_CATEGORY_MART = f"""WITH {PRICED_LINES_CTES.strip()},
+mart AS (SELECT year_month, category, CAST(sum(price) AS DECIMAL(14,2)) AS monthly_total
+         FROM priced_lines GROUP BY year_month, category)"""
+
+MONTH_OVER_MONTH_GROWTH = f"""{_CATEGORY_MART}
+SELECT c.year_month, c.category, c.monthly_total, p.monthly_total AS prev_total,
+       CASE WHEN p.monthly_total <> 0
+            THEN CAST(c.monthly_total - p.monthly_total AS DOUBLE) / CAST(p.monthly_total AS DOUBLE) END AS growth
+FROM mart c LEFT JOIN mart p
+  ON p.year_month = strftime(CAST(c.year_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+ AND p.category IS NOT DISTINCT FROM c.category"""
+
+RUNNING_TOTAL_REVENUE = f"""{_CATEGORY_MART}
+SELECT year_month, category, monthly_total,
+       CAST(sum(monthly_total) OVER (PARTITION BY category, substr(year_month, 1, 4) ORDER BY year_month
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(24,2)) AS ytd_total
+FROM mart"""
+
+ORDERS_WITHOUT_LINES = _over_lines("""
+SELECT order_id, count(*) FILTER (WHERE line_id IS NULL) AS rows, count(line_id) > 0 AS has_lines
+FROM order_lines GROUP BY order_id HAVING count(*) FILTER (WHERE line_id IS NULL) > 0""")
+
+JOIN_ASOF_PRICE = _over_priced("""
+SELECT line_id, order_id, sku, order_date, effective_date, price FROM priced_lines""")
+
+JOIN_PRICE_CANDIDATES = f"""WITH {ORDER_LINES_CTES.strip()},
+{PRICE_HISTORY_CTES.strip()}
+SELECT o.line_id, o.order_id, o.sku, o.order_date, h.effective_date, h.price
+FROM order_lines o LEFT JOIN price_history h ON h.sku = o.sku AND h.effective_date <= o.order_date"""
+
+UNPRICED_LINES = f"""WITH {PRICED_LINES_CTES.strip()},
+firsts AS (SELECT sku, min(effective_date) AS first_date FROM price_history WHERE sku IS NOT NULL GROUP BY sku)
+SELECT p.line_id, p.order_id, p.sku, p.order_date,
+       CASE WHEN p.sku IS NULL THEN 'no_line' WHEN f.first_date IS NULL THEN 'unknown_sku'
+            WHEN f.first_date > p.order_date THEN 'before_first_version' ELSE 'null_price' END AS reason
+FROM priced_lines p LEFT JOIN firsts f ON f.sku = p.sku WHERE p.price IS NULL"""
+
+PRICE_VALIDITY_INTERVALS = _over_history("""
+SELECT sku, effective_date, lead(effective_date) OVER (PARTITION BY sku ORDER BY effective_date) AS valid_to,
+       versions
+FROM (SELECT sku, effective_date, count(*) AS versions FROM price_history WHERE sku IS NOT NULL GROUP BY ALL)""")
+
+CURRENT_CATALOG = _over_history("""
+SELECT product_id, sku, size, price, name, category, components, effective_date FROM (
+  SELECT *, max(effective_date) OVER (PARTITION BY sku) AS newest FROM price_history WHERE sku IS NOT NULL)
+WHERE effective_date = newest""")
+
+CATALOG_AS_OF_DATE = _over_history("""
+SELECT product_id, sku, size, price, name, category, components, effective_date FROM (
+  SELECT *, max(effective_date) OVER (PARTITION BY sku) AS newest FROM price_history
+  WHERE sku IS NOT NULL AND effective_date <= DATE '2016-01-01')
+WHERE effective_date = newest""")
+
+PRICE_CHANGE_LOG = _over_history("""
+SELECT sku, effective_date, old_price, new_price, CAST(new_price - old_price AS DECIMAL(5,2)) AS change FROM (
+  SELECT sku, effective_date, new_price,
+         lag(new_price) OVER (PARTITION BY sku ORDER BY effective_date) AS old_price,
+         row_number() OVER (PARTITION BY sku ORDER BY effective_date) AS pos
+  FROM (SELECT sku, effective_date, min(price) AS new_price FROM price_history WHERE sku IS NOT NULL GROUP BY ALL))
+WHERE pos > 1 AND new_price IS DISTINCT FROM old_price""")
+
+COMPONENT_CATALOG = _over_history("""
+SELECT component, count(DISTINCT product_id) AS products, count(DISTINCT sku) AS skus
+FROM (SELECT product_id, sku, unnest(string_split(components, ', ')) AS component
+      FROM price_history WHERE components IS NOT NULL)
+GROUP BY component""")
+
+NORMALIZE_ORDER_KEY = f"SELECT order_id, {_normalize_key('order_id')} AS order_key FROM raw_orders"
+
+CAST_QUANTITY = f"SELECT quantity, {_lenient_int('quantity')} AS quantity_int FROM raw_order_details"
+
+CAST_PRICE = f"SELECT price, {_price('price')} AS price_dec FROM raw_pizzas"
+
+PARSE_ORDER_DATE = f"SELECT date, {_strict_date('date')} AS order_date FROM raw_orders"
+
+SIZE_FROM_SKU = """
+SELECT pizza_id, upper(regexp_extract(pizza_id, '[^_]*$')) AS size,
+       bool_or(size IS NULL OR size <> upper(regexp_extract(pizza_id, '[^_]*$'))) AS feed_size_differs
+FROM raw_pizzas WHERE pizza_id IS NOT NULL GROUP BY pizza_id"""
+
+MAP_SIZE_WEIGHT = f"""
+SELECT size, {_weight('size')} AS weight FROM (
+  SELECT DISTINCT upper(regexp_extract(pizza_id, '[^_]*$')) AS size FROM raw_pizzas WHERE pizza_id IS NOT NULL)"""
+
+SPLIT_COMPONENTS = """
+SELECT ingredients, string_split(ingredients, ', ') AS components
+FROM (SELECT DISTINCT ingredients FROM raw_pizza_types WHERE ingredients IS NOT NULL)"""
+
+LATE_ARRIVALS = f"""
+SELECT strftime(d, '%Y-%m') AS year_month, CAST(CAST(landed_at AS DATE) - d AS INTEGER) AS lag_days,
+       count(*) AS rows, count(DISTINCT order_id) AS distinct_orders
+FROM (SELECT order_id, landed_at, {_strict_date('date')} AS d FROM raw_orders) WHERE d IS NOT NULL
+GROUP BY ALL"""
+
+PRODUCT_PAIRS = _over_priced("""
+SELECT a.name AS name_a, b.name AS name_b, count(*) AS orders
+FROM (SELECT DISTINCT order_id, name FROM priced_lines WHERE name IS NOT NULL) a
+JOIN (SELECT DISTINCT order_id, name FROM priced_lines WHERE name IS NOT NULL) b
+  ON a.order_id = b.order_id AND a.name < b.name
+GROUP BY ALL""")
