@@ -385,3 +385,70 @@ FROM (SELECT DISTINCT order_id, name FROM priced_lines WHERE name IS NOT NULL) a
 JOIN (SELECT DISTINCT order_id, name FROM priced_lines WHERE name IS NOT NULL) b
   ON a.order_id = b.order_id AND a.name < b.name
 GROUP BY ALL""")
+
+_KEYWORDS = "(VALUES ('orders', 'orders'), ('order_details', 'order_details'), ('pizzas', 'pizzas'), " \
+    "('pizza_types', 'pizza_types')) AS k(feed, kw)"
+
+SCAN_BY_KEYWORD = f"SELECT k.feed, l.file_name FROM landing_csv l, {_KEYWORDS} WHERE contains(l.file_name, k.kw)"
+
+CLEAN_ORDER_HEADERS = _over_lines("""
+SELECT r.run_at, h.order_id, h.order_date, h.order_time FROM o_runs r JOIN h_clean h ON h.landed_at = r.h_at""")
+
+CLEAN_ORDER_LINES = _over_lines("""
+SELECT r.run_at, l.line_id, l.order_id, l.sku, l.quantity FROM o_runs r JOIN l_clean l ON l.landed_at = r.l_at""")
+
+ORPHAN_LINES = _over_lines("""
+SELECT r.run_at, l.line_id, l.order_id, l.sku,
+       l.order_id IN (SELECT order_id FROM h_clean) AS header_elsewhere
+FROM o_runs r JOIN l_clean l ON l.landed_at = r.l_at
+WHERE NOT EXISTS (SELECT 1 FROM h_clean h WHERE h.landed_at = r.h_at AND h.order_id = l.order_id)""")
+
+REPLAY_ORDER_BATCH = _over_lines("""
+SELECT * FROM order_lines UNION ALL SELECT * FROM order_lines WHERE line_id IS NULL""")
+
+BRONZE_ORDER_FEEDS = """
+SELECT 'orders' AS feed, landed_at AS run_at, file_name, NULLIF(order_id, '') AS order_id, NULLIF(date, '') AS date,
+       NULLIF(time, '') AS time, CAST(NULL AS VARCHAR) AS order_details_id, CAST(NULL AS VARCHAR) AS pizza_id,
+       CAST(NULL AS VARCHAR) AS quantity
+FROM raw_orders WHERE contains(file_name, 'orders')
+UNION ALL
+SELECT 'order_details', landed_at, file_name, NULLIF(order_id, ''), NULL, NULL, NULLIF(order_details_id, ''),
+       NULLIF(pizza_id, ''), NULLIF(quantity, '')
+FROM raw_order_details WHERE contains(file_name, 'order_details')"""
+
+BRONZE_CATALOG_FEEDS = """
+SELECT 'pizzas' AS feed, landed_at AS run_at, file_name, NULLIF(pizza_id, '') AS pizza_id,
+       NULLIF(pizza_type_id, '') AS pizza_type_id, NULLIF(size, '') AS size, NULLIF(price, '') AS price,
+       CAST(NULL AS VARCHAR) AS name, CAST(NULL AS VARCHAR) AS category, CAST(NULL AS VARCHAR) AS ingredients
+FROM raw_pizzas WHERE contains(file_name, 'pizzas')
+UNION ALL
+SELECT 'pizza_types', landed_at, file_name, NULL, NULLIF(pizza_type_id, ''), NULL, NULL, NULLIF(name, ''),
+       NULLIF(category, ''), NULLIF(ingredients, '')
+FROM raw_pizza_types WHERE contains(file_name, 'pizza_types')"""
+
+SCAN_OPTIONAL_FEED = f"""WITH {PRICE_HISTORY_CTES.strip()},
+s_files AS (SELECT landed_at, string_agg(DISTINCT file_name, ';' ORDER BY file_name) AS f, count(*) AS n
+            FROM raw_pizzas WHERE contains(file_name, 'pizzas') GROUP BY landed_at),
+p_files AS (SELECT landed_at, string_agg(DISTINCT file_name, ';' ORDER BY file_name) AS f, count(*) AS n
+            FROM raw_pizza_types WHERE contains(file_name, 'pizza_types') GROUP BY landed_at)
+SELECT r.run_at, s.f AS sku_file, coalesce(s.n, 0) AS sku_rows, p.f AS product_file, coalesce(p.n, 0) AS product_rows
+FROM c_runs1 r LEFT JOIN s_files s ON s.landed_at = r.s_at LEFT JOIN p_files p ON p.landed_at = r.p_at"""
+
+
+def _profile(table: str, cols: list[str], kw: str) -> str:
+    missing = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL OR {c} = '')" for c in cols)
+    return f"""SELECT '{table}' AS source, t.file_name, t.rows, t.rows - d.n AS repeated_rows, t.missing_fields,
+       contains(t.file_name, '{kw}') AS routed
+FROM (SELECT file_name, count(*) AS rows, {missing} AS missing_fields FROM {table} GROUP BY file_name) t
+JOIN (SELECT file_name, count(*) AS n FROM (SELECT DISTINCT file_name, {', '.join(cols)} FROM {table})
+      GROUP BY file_name) d ON d.file_name = t.file_name"""
+
+
+DATA_QUALITY_BY_FILE = "\nUNION ALL\n".join(
+    [
+        _profile("raw_orders", ["order_id", "date", "time"], "orders"),
+        _profile("raw_order_details", ["order_details_id", "order_id", "pizza_id", "quantity"], "order_details"),
+        _profile("raw_pizzas", ["pizza_id", "pizza_type_id", "size", "price"], "pizzas"),
+        _profile("raw_pizza_types", ["pizza_type_id", "name", "category", "ingredients"], "pizza_types"),
+    ]
+)
