@@ -117,8 +117,18 @@ def order_batches(headers: DataFrame, lines: DataFrame, runs: DataFrame) -> Data
     snapshots in force at that run. Output: ``run_at`` plus the order-line
     columns; headers without lines in a run give one row with null line_id.
     """
-    ch = rows_per_run(clean_headers(headers), runs, "orders").drop("landed_at")
-    cl = rows_per_run(clean_lines(lines), runs, "order_details").drop("landed_at")
+    return batches_from_clean(clean_headers(headers), clean_lines(lines), runs)
+
+
+def batches_from_clean(headers: DataFrame, lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every order run's batch from already cleaned header and line snapshots.
+
+    ``headers`` and ``lines`` are the outputs of :func:`clean_headers` and
+    :func:`clean_lines` (grouped by ``landed_at``). The lines are read twice,
+    so callers working at scale pass materialised tables here.
+    """
+    ch = rows_per_run(headers, runs, "orders").drop("landed_at")
+    cl = rows_per_run(lines, runs, "order_details").drop("landed_at")
     keys = ["run_at", "order_id"]
     # Equal to ch LEFT JOIN cl, written as an inner join (adaptive execution
     # can split a skewed key on either side) plus the headers whose key has

@@ -103,8 +103,16 @@ class Warehouse:
 
     # ------------------------------------------------------------ silver
 
+    def clean_headers(self) -> DataFrame:
+        """Cleaned header snapshots, one per header arrival (written once)."""
+        return self.materialize("silver_clean_headers", lambda: silver.clean_headers(self.feed("orders")))
+
+    def clean_lines(self) -> DataFrame:
+        """Cleaned line snapshots, one per line arrival (written once)."""
+        return self.materialize("silver_clean_lines", lambda: silver.clean_lines(self.feed("order_details")))
+
     def order_batches(self) -> DataFrame:
-        return silver.order_batches(self.feed("orders"), self.feed("order_details"), self.order_runs())
+        return silver.batches_from_clean(self.clean_headers(), self.clean_lines(), self.order_runs())
 
     def catalog_batches(self) -> DataFrame:
         return silver.catalog_batches(self.feed("pizzas"), self.feed("pizza_types"), self.catalog_runs())
