@@ -7,6 +7,8 @@ and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,12 @@ from salesmart.sources.raw import (
     ORDER_FEEDS,
     RAW_TABLES,
     read_table,
+    runs_of,
 )
+from salesmart.operators.asof import asof_join, candidate_join
+from salesmart.operators.marts import sort_month_avg
 from salesmart.plans import gold
-from salesmart.warehouse import Warehouse, register_table, warehouse_for
+from salesmart.warehouse import Warehouse, warehouse_for
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -108,8 +113,6 @@ def _usage(spark, source_dir, dim: str | None, table: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     df = _publish(wh, table, lambda: gold.usage_mart(wh.expanded_preaggregate(), dim))
     dims = ["component"] if dim is None else [dim, "component"]
-    from salesmart.operators.marts import sort_month_avg
-
     return sort_month_avg(df, tie_breakers=dims)
 
 
@@ -226,8 +229,6 @@ def expand_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_asof_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines joined to the price version in force on their order date."""
-    from salesmart.operators.asof import asof_join
-
     wh = _wh(spark, source_dir)
     out = asof_join(wh.order_lines(), wh.price_history(), by="sku", at="order_date")
     return out.select("line_id", "order_id", "sku", "order_date", "effective_date", "price")
@@ -235,8 +236,6 @@ def join_asof_price(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_price_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines paired with every price version in effect on or before their date."""
-    from salesmart.operators.asof import candidate_join
-
     wh = _wh(spark, source_dir)
     out = candidate_join(wh.order_lines(), wh.price_history(), by="sku", at="order_date")
     return out.select("line_id", "order_id", "sku", "order_date", "effective_date", "price")
@@ -254,8 +253,6 @@ def current_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def catalog_as_of_date(spark: SparkSession, source_dir: str, as_of: str = "2016-01-01") -> DataFrame:
     """Each SKU's price version in force on ``as_of``."""
-    import datetime
-
     return catalog.catalog_as_of(
         _wh(spark, source_dir).price_history(), datetime.date.fromisoformat(as_of)
     )
@@ -347,10 +344,6 @@ def daily_revenue_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 
-def _routed_feed_rows(spark, source_dir, feed):
-    return _wh(spark, source_dir).feed(feed)
-
-
 def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows that cleaning drops or repairs, with reasons; written as a table."""
     wh = _wh(spark, source_dir)
@@ -444,18 +437,12 @@ def _bronze(spark, source_dir, feeds, log_name) -> DataFrame:
     wh = _wh(spark, source_dir)
     rows = {f: wh.feed(f) for f in feeds}
     log = wh.materialize(log_name, lambda: bronze.load_log(rows), register=True)
-    runs = runs_of_feeds(rows)
+    runs = runs_of({f: df.select("landed_at") for f, df in rows.items()})
     for f in feeds:
         wh.materialize(f"bronze_{f}", lambda f=f: bronze.snapshot_in_force(log, runs, f).drop("feed"), register=True)
     return log
 
 
-def runs_of_feeds(rows):
-    from salesmart.sources.raw import runs_of
-
-    return runs_of({f: df.select("landed_at") for f, df in rows.items()})
-
-
 def bronze_order_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows loaded by every order run into the bronze snapshots."""
     return _bronze(spark, source_dir, ORDER_FEEDS, "bronze_order_loads")
