@@ -311,6 +311,12 @@ def running_total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.running_total_revenue(revenue_by_category(spark, source_dir))
 
 
+def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales value, units, lines and orders per shop."""
+    wh = _wh(spark, source_dir)
+    return reports.revenue_by_store(wh.priced_lines(), wh.feed("orders"))
+
+
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue at month/category/name, month/category, month and overall."""
     return reports.revenue_rollup(_wh(spark, source_dir).priced_lines())

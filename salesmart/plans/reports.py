@@ -12,6 +12,8 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions import normalize_key
+
 SIZE_COLUMNS = {"s": "S", "m": "M", "l": "L", "xl": "XL", "xxl": "XXL"}
 
 # Time of day written exactly as HH:mm:ss on a 24-hour clock.
@@ -258,3 +260,35 @@ def daily_revenue_anomalies(daily: DataFrame, sentinel: datetime.date, days: int
         z.alias("z"),
         F.coalesce(F.abs(z) > F.lit(z_limit), F.lit(False)).alias("anomaly"),
     )
+
+
+# Store code of a header landing file: orders_<yyyymmdd>_<store>[...].csv
+_STORE_IN_FILE = r"orders_[0-9]{8}_([^_.]+)"
+
+
+def revenue_by_store(priced: DataFrame, headers: DataFrame) -> DataFrame:
+    """Monthly sales value, units, lines and orders per shop.
+
+    ``headers`` are routed raw header rows; an order's shop is the store code
+    in the name of the file that sent its header (the smallest code if files
+    of several shops sent it). Orders without a known shop form a null group.
+    """
+    shops = (
+        headers.select(
+            normalize_key("order_id").alias("order_id"),
+            F.regexp_extract("file_name", _STORE_IN_FILE, 1).alias("store"),
+        )
+        .filter(F.col("order_id").isNotNull() & (F.col("store") != F.lit("")))
+        .groupBy("order_id")
+        .agg(F.min("store").alias("store"))
+    )
+    return (
+        priced.join(shops, "order_id", "left")
+        .groupBy("year_month", "store")
+        .agg(
+            F.sum(_line_value()).cast("decimal(25,2)").alias("sales_value"),
+            F.sum("quantity").cast("bigint").alias("units"),
+            F.count("line_id").alias("lines"),
+            F.countDistinct("order_id").alias("orders"),
+        )
+    )

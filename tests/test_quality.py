@@ -101,3 +101,27 @@ def test_orders_without_lines_counts(spark):
             want[r["order_id"]][1] = True
     got = {r["order_id"]: [r["rows"], r["has_lines"]] for r in jobs.orders_without_lines(spark, src).collect()}
     assert got == dict(want)
+
+
+def test_revenue_by_store_matches_brute_force(spark):
+    import decimal
+
+    from salesmart.functions import normalize_key
+
+    src = data_dir("sf0.001")
+    heads = spark.read.parquet(f"{src}/raw_orders.parquet").filter("file_name LIKE '%orders%'")
+    keyed = heads.select(normalize_key("order_id").alias("k"), "file_name").collect()
+    shop = {}
+    for r in keyed:
+        m = re.match(r"orders_[0-9]{8}_([^_.]+)", r["file_name"])
+        if r["k"] is not None and m:
+            shop[r["k"]] = min(shop.get(r["k"], m.group(1)), m.group(1))
+    want = collections.defaultdict(lambda: [decimal.Decimal(0), False, set()])
+    for r in jobs.silver_priced_lines(spark, src).collect():
+        g = want[(r["year_month"], shop.get(r["order_id"]))]
+        if r["price"] is not None and r["quantity"] is not None:
+            g[0] += r["price"] * r["quantity"]
+            g[1] = True
+        g[2].add(r["order_id"])
+    got = {(r["year_month"], r["store"]): (r["sales_value"], r["orders"]) for r in jobs.revenue_by_store(spark, src).collect()}
+    assert got == {k: (v[0] if v[1] else None, len(v[2])) for k, v in want.items()}
