@@ -151,13 +151,15 @@ def revealing_terms(found: DataFrame, limits: Disclosure = Disclosure()) -> Data
 def find_private_data(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limits: Disclosure = Disclosure()
 ) -> DataFrame:
-    """Return doc_id, text, ``identifiers`` and ``spans`` for every row of ``docs``.
+    """Return doc_id, text, ``identifiers``, ``spans`` and ``rest`` for every row of ``docs``.
 
     ``spans`` adds revealing words that overlap no identifier; their value is
     ``removed`` or ``general``. A null text counts as empty, and repeated rows
-    stay repeated. Other columns are left out.
+    stay repeated. ``rest`` is a struct of all columns of ``docs`` but the text.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    rest = F.struct(*[docs[c] for c in docs.columns if c != text_col])
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), rest.alias("rest"))
     found = rows.withColumn("identifiers", identifier_spans(F.col("text")))
     terms = stored(revealing_terms(found, limits), "terms")
     if terms.isEmpty():
@@ -186,7 +188,7 @@ def find_private_data(
         named, lambda s: ~F.exists("identifiers", lambda i: (i["start"] < s["end"]) & (s["start"] < i["end"]))
     )
     return found.join(stored(used, "term-uses"), "doc_id", "left").select(
-        "doc_id", "text", "identifiers", F.array_sort(F.concat("identifiers", apart)).alias("spans")
+        "doc_id", "text", "identifiers", F.array_sort(F.concat("identifiers", apart)).alias("spans"), "rest"
     )
 
 
