@@ -24,13 +24,9 @@ DATABASE = "sales"
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables, from ``spark.checkpoint.dir``."""
+    """The shared folder for intermediate tables: ``spark.checkpoint.dir``, else the SQL warehouse folder."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return d.rstrip("/")
+    return (d or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
