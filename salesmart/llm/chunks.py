@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.store import stored
 
-CHUNK_BYTES = 24 << 20
+#: Text in a chunk. Larger chunks repeat fewer words, smaller ones need less memory.
+CHUNK_BYTES = 12 << 20
 
 
 def _packed(docs: list[tuple[pa.Array, list[int]]], codes: list[np.ndarray], words: dict[str, int]) -> pa.RecordBatch:
