@@ -98,12 +98,14 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     )
 
 
-def cascade_order(measured: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 4000) -> list[Rule]:
+def cascade_order(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000) -> list[Rule]:
     """Rules by documents rejected per second on the first ``sample_rows`` rows, best first.
 
-    Ties and an empty table keep the given order.
+    ``docs`` has doc_id and text. Spark reads only as many of its partitions as
+    the sample needs. Ties and an empty table keep the given order.
     """
-    sample = stored(measured.limit(sample_rows), "rule-sample")
+    rows = docs.select("doc_id", "text")
+    sample = stored(measure(docs.sparkSession.createDataFrame(rows.head(sample_rows), rows.schema)), "rule-sample")
 
     def run(expression: str) -> tuple[float, int]:
         began = time.perf_counter()
@@ -138,7 +140,8 @@ def quality_verdicts(
     measured = measure(docs, id_col, text_col).withColumn(
         "base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     )
-    order = cascade_order(measured, rules)
+    named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    order = cascade_order(named, rules)
     base = Rule("base", "base_failed")
     return apply_cascade(measured, [base, *order]).withColumn("kept", F.col("failed_rule").isNull()).drop("text")
 
