@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.store import stored
 
 #: Text in a chunk. Larger chunks repeat fewer words, smaller ones need less memory.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 
 
 def _packed(docs: list[tuple[pa.Array, list[int]]], codes: list[np.ndarray], words: dict[str, int]) -> pa.RecordBatch:
@@ -52,7 +52,8 @@ def word_chunks(docs: DataFrame, split: Callable[[str], list]) -> DataFrame:
                     codes.append(np.array([words.setdefault(w, len(words)) for w in found], dtype=np.int32))
                     sizes.append(len(found))
                     size += len(text)
-                rows.append((part["doc_id"], sizes))
+                # a copy, as a slice would keep the texts of its whole batch in memory
+                rows.append((part["doc_id"].take(pa.array(np.arange(len(sizes)))), sizes))
                 if size > CHUNK_BYTES:
                     yield _packed(rows, codes, words)
                     rows, codes, words, size = [], [], {}, 0
