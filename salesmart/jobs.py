@@ -268,6 +268,22 @@ def compact_price_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.compact_price_versions(_wh(spark, source_dir).price_history())
 
 
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per month by number of distinct products."""
+    return reports.basket_size_distribution(_wh(spark, source_dir).priced_lines())
+
+
+def price_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily units of each SKU before and after every price change."""
+    lines = _wh(spark, source_dir).order_lines()
+    return reports.price_change_effect(price_change_log(spark, source_dir), lines, DATE_SENTINEL)
+
+
+def sales_change_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly change in sales value by volume, price and assortment."""
+    return reports.sales_change_bridge(_wh(spark, source_dir).priced_lines())
+
+
 def component_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every component with the products and SKUs using it."""
     return catalog.component_catalog(_wh(spark, source_dir).price_history())

@@ -210,22 +210,86 @@ def product_pairs(priced: DataFrame) -> DataFrame:
         .groupBy("basket")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
-    pairs = baskets.select(
-        "orders",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "basket",
-                    lambda a, i: F.transform(
-                        F.slice("basket", i + 2, F.size("basket")),
-                        lambda b: F.struct(a.alias("name_a"), b.alias("name_b")),
-                    ),
-                )
-            )
-        ).alias("p"),
-    )
-    return pairs.groupBy(F.col("p.name_a").alias("name_a"), F.col("p.name_b").alias("name_b")).agg(
-        F.sum("orders").cast("bigint").alias("orders")
+    firsts = baskets.select("orders", "basket", F.posexplode("basket").alias("i", "name_a"))
+    pairs = firsts.select(
+        "orders", "name_a", F.explode(F.expr("slice(basket, i + 2, size(basket))")).alias("name_b")
+    )
+    return pairs.groupBy("name_a", "name_b").agg(F.sum("orders").cast("bigint").alias("orders"))
+
+
+def basket_size_distribution(priced: DataFrame) -> DataFrame:
+    """Orders per month by number of distinct product names in the basket.
+
+    An order without named products has size 0; one whose rows span months
+    counts in each.
+    """
+    sizes = priced.groupBy("year_month", "order_id").agg(F.countDistinct("name").alias("products"))
+    return sizes.filter(F.col("order_id").isNotNull()).groupBy("year_month", "products").agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+
+
+def price_change_effect(changes: DataFrame, lines: DataFrame, sentinel: datetime.date, days: int = 28) -> DataFrame:
+    """Mean daily units of a SKU in the ``days`` before and after each price change.
+
+    Only days within the span of all order dates count. The elasticity is the
+    relative change in units over the relative change in price, null where it
+    is undefined.
+    """
+    real = lines.filter(F.col("order_date") != F.lit(sentinel))
+    span = real.agg(F.min("order_date").alias("_min"), F.max("order_date").alias("_max"))
+    daily = real.groupBy(F.col("sku").alias("_sku"), "order_date").agg(F.sum("quantity").alias("units"))
+    offset = F.datediff("order_date", "effective_date")
+    sums = (
+        changes.select("sku", "effective_date").distinct()
+        .join(daily, (F.col("sku") == F.col("_sku")) & offset.between(-days, days - 1))
+        .groupBy("sku", "effective_date")
+        .agg(F.sum(F.when(offset < 0, F.col("units"))).alias("_b"), F.sum(F.when(offset >= 0, F.col("units"))).alias("_a"))
+    )
+    kept = lambda first, last: F.datediff(
+        F.least(F.date_add("effective_date", last), "_max"), F.greatest(F.date_add("effective_date", first), "_min")
+    ) + 1
+    mean = lambda total, n: F.when(n > 0, F.coalesce(F.col(total), F.lit(0)) / n)
+    out = changes.join(sums, ["sku", "effective_date"], "left").crossJoin(F.broadcast(span)).select(
+        "sku", "effective_date", "old_price", "new_price",
+        mean("_b", kept(-days, -1)).alias("units_before"), mean("_a", kept(0, days - 1)).alias("units_after"),
+    )
+    ratio = lambda new, old: F.try_divide(F.col(new).cast("double"), F.col(old).cast("double")) - 1
+    return out.withColumn("elasticity", F.try_divide(ratio("units_after", "units_before"), ratio("new_price", "old_price")))
+
+
+def sales_change_bridge(priced: DataFrame, sentinel_month: str = "9999-12") -> DataFrame:
+    """Each month's change in sales value, split into volume, price and assortment.
+
+    SKUs sold in both months explain volume at the old mean price and price at
+    the new volume; SKUs sold in only one of them are assortment.
+    """
+    sales = (
+        priced.filter("price IS NOT NULL AND quantity IS NOT NULL").filter(F.col("year_month") != sentinel_month)
+        .groupBy("sku", "year_month")
+        .agg(F.sum("quantity").alias("u"), F.sum(F.col("price") * F.col("quantity")).cast("decimal(25,2)").alias("v"))
+    )
+    following = F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), 1), "yyyy-MM")
+    before = sales.select("sku", following.alias("year_month"), F.col("u").alias("u0"), F.col("v").alias("v0"))
+    rows = sales.withColumn("k", F.coalesce("sku", F.lit(""))).withColumn("n", F.col("sku").isNull()).join(
+        before.select(F.coalesce("sku", F.lit("")).alias("k"), F.col("sku").isNull().alias("n"), "year_month", "u0", "v0"),
+        ["k", "n", "year_month"], "full",
+    )
+    both = F.coalesce((F.col("u") != 0) & (F.col("u0") != 0), F.lit(False))
+    v, v0 = (F.coalesce(F.col(c), F.lit(0)).cast("double") for c in ("v", "v0"))
+    scaled = F.when(both, v0 / F.col("u0"))
+    months = rows.groupBy("year_month").agg(
+        F.sum("v0").alias("previous_value"),
+        F.sum(F.when(both, (F.col("u") - F.col("u0")) * scaled)).alias("volume_effect"),
+        F.sum(F.when(both, v - F.col("u") * scaled)).alias("price_effect"),
+        F.sum(F.when(~both, v - v0)).alias("assortment_effect"),
+        F.sum("v").alias("sales_value"),
+    )
+    effect = lambda c: F.when(F.col("previous_value").isNotNull(), F.round(F.coalesce(F.col(c), F.lit(0.0)), 6)).alias(c)
+    return months.filter(F.col("sales_value").isNotNull()).select(
+        "year_month", F.col("previous_value").cast("decimal(25,2)").alias("previous_value"),
+        effect("volume_effect"), effect("price_effect"), effect("assortment_effect"),
+        F.col("sales_value").cast("decimal(25,2)").alias("sales_value"),
     )
 
 

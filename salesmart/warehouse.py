@@ -1,4 +1,4 @@
-"""The medallion tables of one landing source, materialised once per application.
+"""The medallion tables of one landing source, rebuilt when its files change.
 
 Gold jobs read silver tables, and silver jobs read the raw feeds. A
 :class:`Warehouse` builds each layer on first use, writes it as Parquet under
@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import gold, silver
-from salesmart.sources.raw import CATALOG_FEEDS, ORDER_FEEDS, feed_rows, runs_of
+from salesmart.sources.raw import CATALOG_FEEDS, ORDER_FEEDS, RAW_TABLES, feed_rows, runs_of
 
 DATABASE = "sales"
 
@@ -37,6 +37,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def source_state(spark: SparkSession, source_dir: str) -> str:
+    """A digest of the names, sizes and times of the raw feed files under ``source_dir``."""
+    jvm = spark.sparkContext._jvm
+    files = []
+    for table in RAW_TABLES.values():
+        p = jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{table}.parquet")
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(p):
+            files += [(table, f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(p)]
+    return hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:12]
+
+
 def register_table(spark: SparkSession, name: str, path: str, database: str = DATABASE) -> str:
     """Expose Parquet files as a catalog table, replacing any earlier definition."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -60,7 +72,7 @@ class Warehouse:
         if root is None:
             digest = hashlib.sha1(self.source_dir.encode()).hexdigest()[:12]
             app = spark.sparkContext.applicationId
-            root = f"{shared_work_dir(spark)}/salesmart-{app}/{digest}"
+            root = f"{shared_work_dir(spark)}/salesmart-{app}/{digest}-{source_state(spark, self.source_dir)}"
         self.root = root
         self._lock = threading.RLock()
 
@@ -147,13 +159,14 @@ class Warehouse:
         return gold.expand_preaggregate(self.preaggregate())
 
 
-_WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+_WAREHOUSES: dict[tuple[str, str, str], Warehouse] = {}
 _WAREHOUSES_LOCK = threading.Lock()
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse of ``source_dir`` for this Spark application."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    source = source_dir.rstrip("/")
+    key = (spark.sparkContext.applicationId, source, source_state(spark, source))
     with _WAREHOUSES_LOCK:
         wh = _WAREHOUSES.get(key)
         if wh is None:
