@@ -92,14 +92,21 @@ def corpus_counts(chunks: DataFrame) -> DataFrame:
 
     ``counts`` and ``weights`` are packed in the order of the chunk's keys. Rows
     without a chunk give the number of distinct training words and of their uses.
+    Rows with a range below zero hold, in ``counts``, where the chunk's held-out
+    tokens find their keys.
     """
     ranges = max(1, 2 * chunks.count())
     cuts = np.array([k * (1 << 64) // ranges for k in range(1, ranges)], dtype=np.uint64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _rows(batches):
-            keys, own, _, pair = _token_keys(chunk)
+            keys, own, before, pair = _token_keys(chunk)
             use = _use(chunk)
+            held = np.stack([x[use == WEIGHTS] for x in (own, before, pair)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([chunk["chunk"]]), pa.array([-1 - chunk["chunk"]]), *[pa.array([x], pa.binary()) for x in (_pack(held.ravel()), b"", b"")]],
+                names=["chunk", "range", "keys", "counts", "weights"],
+            )
             sums = [sum(np.bincount(x[use == p], minlength=len(keys)) for x in (own, pair)) for p in (COUNTS, WEIGHTS)]
             ends = np.concatenate([[0], np.searchsorted(keys, cuts), [len(keys)]])
             full = np.flatnonzero(np.diff(ends))
@@ -112,6 +119,12 @@ def corpus_counts(chunks: DataFrame) -> DataFrame:
                 )
 
     def add(table: pa.Table) -> pa.Table:
+        if table["range"][0].as_py() < 0:
+            blank = pa.nulls(len(table), pa.int64())
+            return pa.table(
+                [table["chunk"], table["range"], table["keys"], table["weights"], blank, blank],
+                names=["chunk", "range", "counts", "weights", "words", "tokens"],
+            )
         keys = [np.cumsum(_unpack(x), dtype=np.uint64) for x in table["keys"].to_pylist()]
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         sums = [np.bincount(at, np.concatenate([_unpack(x) for x in table[c].to_pylist()])).astype(np.int64) for c in ("counts", "weights")]
@@ -160,30 +173,21 @@ def learn_weights(share: np.ndarray, group: np.ndarray, times: np.ndarray) -> np
     return weights
 
 
-def _held_out_shares(chunks: DataFrame, totals: DataFrame, tokens: int, words: int) -> pd.DataFrame:
+def _held_out_shares(places: DataFrame, totals: DataFrame, tokens: int, words: int) -> pd.DataFrame:
     """How often held-out tokens have which estimates, in steps of a twentieth of a power of ten.
 
     The number of steps is bounded by the range of the estimates, not by the corpus.
     """
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _rows(batches):
-            held = _use(chunk) == WEIGHTS
-            found = np.stack([x[held] for x in _token_keys(chunk)[1:]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk["chunk"]]), pa.array([_pack(found.ravel())], pa.binary())], names=["of_chunk", "places"]
-            )
-
     def tally(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         counts, _ = _totals(replies)
-        own, context, pair = (counts[x] for x in _unpack(chunk["places"][0].as_py()).reshape(3, -1).astype(np.int64))
+        own, context, pair = (counts[x] for x in _unpack(chunk["counts"][0].as_py()).reshape(3, -1).astype(np.int64))
         share, group = _estimates(own, context, pair, tokens, words)
         steps = np.round(20 * np.log10(np.maximum(share[:2], 1e-30))).astype(np.int64)
         found, times = np.unique(np.stack([group, *steps]), axis=1, return_counts=True)
         return pa.table([*map(pa.array, found), pa.array(times)], names=["context", "after", "alone", "times"])
 
-    rows = chunks.mapInArrow(places, "of_chunk bigint, places binary").groupBy("of_chunk")
-    found = rows.cogroup(totals.groupBy("chunk")).applyInArrow(tally, "context bigint, after bigint, alone bigint, times bigint")
+    found = places.groupBy("of_chunk").cogroup(totals.groupBy("chunk")).applyInArrow(tally, "context bigint, after bigint, alone bigint, times bigint")
     return found.groupBy("context", "after", "alone").agg(F.sum("times").alias("times")).toPandas()
 
 
@@ -200,8 +204,9 @@ def score_texts(docs: DataFrame, part: Column, id_col: str = "doc_id", text_col:
     chunks = word_chunks(docs.select(who.alias("doc_id"), F.col(text_col).cast("string").alias("text")), _tokens)
     replies = corpus_counts(chunks)
     words, tokens = (x or 0 for x in replies.agg(F.sum("words"), F.sum("tokens")).first())
-    totals = replies.where("chunk IS NOT NULL").select("chunk", "range", "counts", "weights")
-    held = _held_out_shares(chunks, totals, tokens, words)
+    totals = replies.where("range >= 0").select("chunk", "range", "counts", "weights")
+    places = replies.where("range < 0").select(F.col("chunk").alias("of_chunk"), "counts")
+    held = _held_out_shares(places, totals, tokens, words)
     share = np.stack([10 ** (held["after"] / 20), 10 ** (held["alone"] / 20), np.full(len(held), 1 / (words + 1))])
     weights = learn_weights(share, held["context"].to_numpy(np.int64), held["times"].to_numpy(float))
 
