@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import DATE_SENTINEL
-from salesmart.plans import approx, catalog, cleaning, modeling, quality, reports
+from salesmart.plans import approx, catalog, cleaning, modeling, quality, reports, restatement
 from salesmart.sources import bronze, landing
 from salesmart.sources.raw import (
     CATALOG_FEEDS,
@@ -437,6 +437,13 @@ def component_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame
     return modeling.component_demand_forecast(volume_by_component(spark, source_dir))
 
 
+def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales value per month at its close and now, with the orders that came late."""
+    wh = _wh(spark, source_dir)
+    first = wh.catalog_runs().agg(F.min("pizzas_at")).first()[0]
+    return restatement.month_close_restatement(wh.order_batches(), wh.price_history(), first)
+
+
 # ---------------------------------------------------------------- landing files and bronze
 
 

@@ -15,6 +15,7 @@ import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.functions import (
     DATE_SENTINEL,
@@ -34,10 +35,30 @@ from salesmart.sources.raw import rows_per_run
 # Effective date stamped on the first catalog load into an empty history.
 INITIAL_EFFECTIVE_DATE = datetime.date(2015, 1, 1)
 
-ORDER_LINE_COLUMNS = ["order_id", "order_date", "order_time", "line_id", "sku", "quantity"]
-HISTORY_COLUMNS = [
-    "product_id", "sku", "size", "price", "name", "category", "components", "effective_date",
-]
+ORDER_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("order_time", T.StringType()),
+        T.StructField("line_id", T.StringType()),
+        T.StructField("sku", T.StringType()),
+        T.StructField("quantity", T.IntegerType()),
+    ]
+)
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("product_id", T.StringType()),
+        T.StructField("sku", T.StringType()),
+        T.StructField("size", T.StringType()),
+        T.StructField("price", T.DecimalType(4, 2)),
+        T.StructField("name", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("components", T.StringType()),
+        T.StructField("effective_date", T.DateType()),
+    ]
+)
+ORDER_LINE_COLUMNS = ORDER_LINES_SCHEMA.names
+HISTORY_COLUMNS = HISTORY_SCHEMA.names
 PRICED_COLUMNS = ORDER_LINE_COLUMNS + [
     "product_id", "size", "price", "name", "category", "components", "effective_date", "year_month",
 ]
