@@ -111,7 +111,9 @@ def volume_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _usage(spark, source_dir, dim: str | None, table: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    df = _publish(wh, table, lambda: gold.usage_mart(wh.expanded_preaggregate(), dim))
+    df = wh.materialize(
+        table, lambda: gold.usage_mart(wh.expanded_preaggregate(), dim), schema=gold.usage_schema(dim)
+    )
     dims = ["component"] if dim is None else [dim, "component"]
     return sort_month_avg(df, tie_breakers=dims)
 
@@ -503,7 +505,7 @@ def sink_replace_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Overwrite one table per product file, replacing rows and schema each time."""
     wh = _wh(spark, source_dir)
     raw, files = _product_files(spark, source_dir)
-    name, path = "sales.product_snapshot", wh.path("product_snapshot")
+    name, path = f"{wh.database}.product_snapshot", wh.path("product_snapshot")
     for i, f in enumerate(files, start=1):
         rows = raw.filter(F.col("file_name") == F.lit(f))
         if i > 1:
@@ -516,7 +518,7 @@ def sink_keep_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Overwrite a declared product table per file, keeping its declared schema."""
     wh = _wh(spark, source_dir)
     raw, files = _product_files(spark, source_dir)
-    name = "sales.product_snapshot_declared"
+    name = f"{wh.database}.product_snapshot_declared"
     bronze.declare_table(spark, name, raw.schema, wh.path("product_snapshot_declared"))
     for i, f in enumerate(files, start=1):
         rows = raw.filter(F.col("file_name") == F.lit(f)).withColumn("load_no", F.lit(i).cast("int"))

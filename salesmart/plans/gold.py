@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.functions import size_weight, split_components
 from salesmart.operators.marts import monthly_metric, sort_month_avg
@@ -86,6 +87,13 @@ def usage_mart(expanded: DataFrame, dim: str | None) -> DataFrame:
     return sort_month_avg(out, tie_breakers=dims)
 
 
+def usage_schema(dim: str | None) -> T.StructType:
+    """The declared columns of a usage mart."""
+    texts = ["year_month", *([dim] if dim else []), "component"]
+    numbers = [("active_days", T.LongType()), ("monthly_total", T.LongType()), ("daily_avg", T.DoubleType())]
+    return T.StructType([T.StructField(c, T.StringType()) for c in texts] + [T.StructField(*c) for c in numbers])
+
+
 def labelled(mart: DataFrame, label: str, dim: str | None, extra: list[str] = ()) -> DataFrame:
     """A mart in the combined long layout: mart label and dim_value."""
     dim_value = F.lit(None).cast("string") if dim is None else F.col(dim)

@@ -12,17 +12,17 @@ broadcast joins from real statistics).
 from __future__ import annotations
 
 import hashlib
+import re
 import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from salesmart.plans import gold, silver
+from salesmart.sources.bronze import declare_table, overwrite_keeping_schema
 from salesmart.sources.raw import CATALOG_FEEDS, ORDER_FEEDS, RAW_TABLES, feed_rows, runs_of
 
-DATABASE = "sales"
-
-
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: ``spark.checkpoint.dir``, else the SQL warehouse folder."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -49,7 +49,7 @@ def source_state(spark: SparkSession, source_dir: str) -> str:
     return hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:12]
 
 
-def register_table(spark: SparkSession, name: str, path: str, database: str = DATABASE) -> str:
+def register_table(spark: SparkSession, name: str, path: str, database: str) -> str:
     """Expose Parquet files as a catalog table, replacing any earlier definition."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     full = f"{database}.{name}"
@@ -74,6 +74,9 @@ class Warehouse:
             app = spark.sparkContext.applicationId
             root = f"{shared_work_dir(spark)}/salesmart-{app}/{digest}-{source_state(spark, self.source_dir)}"
         self.root = root
+        folder = re.sub(r"\W+", "_", self.source_dir.rsplit("/", 1)[-1].lower())
+        #: Catalog database of this source's tables.
+        self.database = f"sales_{folder}_{hashlib.sha1(self.source_dir.encode()).hexdigest()[:6]}"
         self._lock = threading.RLock()
 
     # ------------------------------------------------------------ storage
@@ -81,14 +84,24 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def materialize(self, name: str, build: Callable[[], DataFrame], register: bool = False) -> DataFrame:
-        """Write ``build()`` to the table ``name`` unless already written; read it."""
+    def materialize(
+        self, name: str, build: Callable[[], DataFrame], register: bool = False, schema: T.StructType | None = None
+    ) -> DataFrame:
+        """Write ``build()`` to the table ``name`` unless already written; read it.
+
+        With a ``schema`` the table is declared in the catalog first, and keeps
+        those columns and types whatever ``build()`` returns.
+        """
         p = self.path(name)
         with self._lock:
             if not path_exists(self.spark, f"{p}/_SUCCESS"):
-                build().write.mode("overwrite").parquet(p)
-                if register:
-                    register_table(self.spark, name, p)
+                if schema is not None:
+                    declare_table(self.spark, f"{self.database}.{name}", schema, p)
+                    overwrite_keeping_schema(build(), f"{self.database}.{name}")
+                else:
+                    build().write.mode("overwrite").parquet(p)
+                    if register:
+                        register_table(self.spark, name, p, self.database)
         return self.spark.read.parquet(p)
 
     # ------------------------------------------------------------ bronze
@@ -128,7 +141,9 @@ class Warehouse:
     def order_lines(self) -> DataFrame:
         """The cumulative order-lines table after every order run."""
         return self.materialize(
-            "silver_order_lines", lambda: silver.fold_order_lines(self.order_batches()), register=True
+            "silver_order_lines",
+            lambda: silver.fold_order_lines(self.order_batches()),
+            schema=silver.ORDER_LINES_SCHEMA,
         )
 
     def price_history(self) -> DataFrame:
@@ -136,7 +151,7 @@ class Warehouse:
         return self.materialize(
             "silver_price_history",
             lambda: silver.fold_price_history(self.catalog_batches()),
-            register=True,
+            schema=silver.HISTORY_SCHEMA,
         )
 
     def priced_lines(self) -> DataFrame:

@@ -10,11 +10,15 @@ import os
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from salesmart import jobs
 from salesmart.plans import modeling, reports
 from salesmart.plans.cleaning import expand_lines
 from salesmart.streaming.jobs import landing_rows
 from salesmart.streaming.processor import RunProcessor, StreamOutputs
+from salesmart.warehouse import Warehouse, warehouse_for
 from tests.conftest import rows_of
 
 D = datetime.date
@@ -133,3 +137,29 @@ def test_forecast_uses_months_before_the_last_six(spark):
     steady, grown = forecast(100), forecast(0)
     assert steady.forecast_month == "2016-01" and abs(steady.forecast_units - 100) < 1e-6
     assert grown.trend_per_month > 0.1 > abs(steady.trend_per_month)
+
+
+def test_a_declared_table_keeps_its_columns_and_row_order(spark):
+    wh = Warehouse(spark, "/made/up", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    rows = spark.range(5).selectExpr("'x' AS extra", "CAST(id AS int) AS n", "CAST(id AS string) AS name").orderBy(F.desc("n"))
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+    stored = wh.materialize("declared", lambda: rows, schema=schema)
+    assert [tuple(r) for r in stored.collect()] == [(str(n), n) for n in (4, 3, 2, 1, 0)]
+    assert spark.table(f"{wh.database}.declared").schema == schema
+
+
+def test_each_source_has_its_own_catalog_tables(spark):
+    first, second = _source(spark), _source(spark)
+    _resend(spark, second)
+    for source in (first, second):
+        jobs.usage_total(spark, source)
+    months = [spark.table(f"{warehouse_for(spark, s).database}.gold_usage_total").first().year_month for s in (first, second)]
+    assert months == ["9999-12", "2015-07"]
+
+
+def test_product_snapshots_replace_or_keep_their_schema(spark):
+    source = _source(spark)
+    _land(spark, source, "raw_pizza_types", [("bbq", "Barbecue", None, "Beef", "pizza_types_2.csv", SECOND)] * 2)
+    last = ("bbq", "Barbecue", None, "Beef", "pizza_types_2.csv", SECOND)
+    assert [tuple(r) for r in jobs.sink_keep_schema(spark, source).collect()] == [last, last]
+    assert [tuple(r) for r in jobs.sink_replace_schema(spark, source).collect()] == [(*last, 2)] * 2
