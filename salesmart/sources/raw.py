@@ -45,6 +45,11 @@ ORDER_FEEDS = ("orders", "order_details")
 CATALOG_FEEDS = ("pizzas", "pizza_types")
 
 
+def feed_schema(feed: str) -> str:
+    """Columns of a feed's raw table."""
+    return ", ".join([*(f"{c} string" for c in FEED_COLUMNS[feed]), "file_name string", "landed_at timestamp_ntz"])
+
+
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read one Parquet table named ``table`` under ``source_dir``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
