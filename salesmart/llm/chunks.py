@@ -24,17 +24,20 @@ CHUNK_BYTES = 8 << 20
 def _packed(docs: list[tuple[pa.Array, list[int]]], codes: list[np.ndarray], words: dict[str, int]) -> pa.RecordBatch:
     ids = pa.concat_arrays([x for x, _ in docs])
     sizes = pa.array([n for _, x in docs for n in x], pa.int64())
-    whole = zstandard.compress(np.concatenate([np.zeros(0, np.int32), *codes]).tobytes(), 3)
+    # all first bytes, then all second ones: most numbers are small, so the later ones shrink to nothing
+    planes = np.concatenate([np.zeros(0, np.int32), *codes]).view(np.uint8).reshape(-1, 4).T
+    whole = zstandard.compress(planes.tobytes(), 3)
     lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (ids, sizes, pa.array(list(words), pa.string()))]
     return pa.RecordBatch.from_arrays([lists[0], lists[1], pa.array([whole], pa.binary()), lists[2]], names=["ids", "sizes", "codes", "words"])
 
 
 def chunk_codes(packed: bytes) -> np.ndarray:
     """Word numbers of a chunk's documents, one after the other."""
-    return np.frombuffer(zstandard.decompress(packed), dtype=np.int32)
+    planes = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
 
 
-def word_chunks(docs: DataFrame, split: Callable[[str], list]) -> DataFrame:
+def word_chunks(docs: DataFrame, split: Callable[[str], list], chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row for each chunk of documents: their ids, their numbers of words, word numbers and distinct words.
 
     ``split`` gives the words of a text; a null text is split as an empty one. The
@@ -54,7 +57,7 @@ def word_chunks(docs: DataFrame, split: Callable[[str], list]) -> DataFrame:
                     size += len(text)
                 # a copy, as a slice would keep the texts of its whole batch in memory
                 rows.append((part["doc_id"].take(pa.array(np.arange(len(sizes)))), sizes))
-                if size > CHUNK_BYTES:
+                if size > chunk_bytes:
                     yield _packed(rows, codes, words)
                     rows, codes, words, size = [], [], {}, 0
         if rows:

@@ -195,6 +195,19 @@ def test_pieces_are_those_of_the_model(docs, empty):
     assert pieces.encode(empty, model).count() == 0
 
 
+def test_pieces_of_made_up_texts(spark):
+    model = pieces.read_model()
+    own = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(5)
+    bits = ["a", "the", " ", "  ", "    ", ".", "(", "é", "12", "\n", "\r\n", "\t", "日", "語", "“", "<0x41>", "...", "----", "▁", "😀", "Ing", "ation", "при"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(1, 10))) for _ in range(3000)]
+    texts += ["ationing" * n for n in (7, 8, 500)] + [" " * 70 + "end", "-" * 3001, "aa" * 40, "x" * 61, "x" * 60]
+    found = pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), model, decode=True)
+    got = {r.doc_id: (r.pieces, r.text) for r in found.collect()}
+    # the model takes its own sign for a space as one
+    assert [(t, *got[i]) for i, t in enumerate(texts)] == [(t, own.encode(t), t.replace("▁", " ")) for t in texts]
+
+
 def test_language_model_scores(docs, empty):
     part = F.expr("CASE WHEN crc32(cast(doc_id AS string)) % 7 = 2 THEN 0 WHEN doc_id % 4 = 0 THEN 2 ELSE 1 END")
     words = [[*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), ""] for t in _texts()]
