@@ -3,7 +3,9 @@
 Pages of one site repeat their frame: menus, notices, footers. Each page is
 paired with the pages next to it when the site's URLs are sorted by path, the
 text lines of both are aligned by their longest common subsequence, and the
-lines they share are deleted.
+lines they share are deleted. Pages of a site with equal lines, such as mirrors
+or one page under several query strings, count as one page: a copy says nothing
+about which lines are frame.
 
 Markup is the check on that. Text inside elements that are never main text, such
 as ``nav`` or an advert, goes even where it differs from page to page, and text
@@ -150,7 +152,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in batch.to_pylist():
             if last and last["host"] == page["host"]:
                 left, right = shared_lines(last["hashes"], page["hashes"])
-                out += [(last["row"], left), (page["row"], right)] if left else []
+                out += [(last["page"], left), (page["page"], right)] if left else []
             first, last = first or page, page
             if len(out) > 10_000:
                 yield _found(out, [])
@@ -159,42 +161,47 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 _EDGE = pa.struct(
-    [("host", pa.string()), ("path", pa.string()), ("row", pa.int64()), ("hashes", pa.list_(pa.int64()))]
+    [("host", pa.string()), ("path", pa.string()), ("page", pa.string()), ("hashes", pa.list_(pa.int64()))]
 )
 
 
-def _found(shared: list[tuple[int, list[int]]], edges: list[dict]) -> pa.RecordBatch:
+def _found(shared: list[tuple[str, list[int]]], edges: list[dict]) -> pa.RecordBatch:
     blank = [None] * len(edges)
     return pa.RecordBatch.from_arrays(
         [
-            pa.array([r for r, _ in shared] + blank, pa.int64()),
+            pa.array([p for p, _ in shared] + blank, pa.string()),
             pa.array([x for _, x in shared] + blank, pa.list_(pa.int64())),
             pa.array([None] * len(shared) + edges, _EDGE),
         ],
-        names=["row", "shared", "edge"],
+        names=["page", "shared", "edge"],
     )
 
 
 def template_lines(lines: DataFrame) -> DataFrame:
-    """(row, shared): positions of lines that a page shares with a neighbour in its host's URL order.
+    """(page, shared): positions of lines that a page shares with a neighbour in its host's URL order.
 
-    ``lines`` has host, path, a unique ``row`` and ``hashes`` of the page's lines. A
-    host's pages spread over many tasks; where one task's pages end and the next
-    one's begin, those two pages are compared in a second step.
+    ``lines`` has host, path, ``hashes`` of the page's lines and ``page``, a name
+    that only pages of one host with equal lines have in common. Those are compared
+    once, at the first of their paths, so neighbours always differ. A host's pages
+    spread over many tasks; where one task's pages end and the next one's begin,
+    those two pages are compared in a second step.
     """
-    kind = "row bigint, shared array<bigint>, edge struct<host:string,path:string,row:bigint,hashes:array<bigint>>"
-    order = ["host", "path", "row"]
+    kind = "page string, shared array<bigint>, edge struct<host:string,path:string,page:string,hashes:array<bigint>>"
+    order = ["host", "path", "page"]
+    distinct = lines.groupBy("page").agg(
+        F.min("host").alias("host"), F.min("path").alias("path"), F.any_value("hashes").alias("hashes")
+    )
     compared = stored(
-        lines.select(*order, "hashes").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, kind),
+        distinct.select(*order, "hashes").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, kind),
         "shared-lines",
     )
     # at most two pages from each task
     edges = compared.where("edge IS NOT NULL").select("edge.*").coalesce(1).sortWithinPartitions(*order)
     across = edges.mapInArrow(_compare, kind)
     return (
-        compared.select("row", "shared").union(across.select("row", "shared")).where("row IS NOT NULL")
-        .select("row", F.explode("shared").alias("at"))
-        .groupBy("row")
+        compared.select("page", "shared").union(across.select("page", "shared")).where("page IS NOT NULL")
+        .select("page", F.explode("shared").alias("at"))
+        .groupBy("page")
         .agg(F.collect_set("at").alias("shared"))
     )
 
@@ -207,7 +214,7 @@ def main_text(
     Character references are decoded and white space inside a block becomes one
     space. A page with null or empty HTML, or with nothing but its frame, has an
     empty text. Pages without a URL are compared with each other. Repeated rows
-    are judged one by one; other columns are left out.
+    stay repeated and get the same text; other columns are left out.
     """
     url = F.col(url_col)
     kind = pages.schema[id_col].dataType.simpleString()
@@ -215,11 +222,11 @@ def main_text(
         F.col(id_col).alias("page_id"), url.cast("string").alias("url"), url_host(url).alias("host"),
         url_path(url).alias("path"), F.col(html_col).cast("string").alias("html"),
     ).mapInArrow(_parsed, f"page_id {kind}, url string, host string, path string, lines array<string>, sure boolean")
-    parsed = stored(parsed.withColumn("row", F.monotonically_increasing_id()), "page-lines")
-    hashed = parsed.select("host", "path", "row", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
-    template = template_lines(hashed).join(parsed.where("NOT sure").select("row"), "row")
-    cut = parsed.join(stored(template, "template-lines"), "row", "left")
-    kept = F.when(F.col("shared").isNull(), F.col("lines")).otherwise(
+    parsed = stored(parsed.withColumn("page", F.md5(F.concat_ws("\n", "host", "lines"))), "page-lines")
+    hashed = parsed.select("host", "path", "page", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
+    template = template_lines(hashed).join(parsed.where("NOT sure").select("page"), "page", "left_semi")
+    cut = parsed.join(stored(template, "template-lines"), "page", "left")
+    kept = F.when(F.col("sure") | F.col("shared").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda x, k: ~F.array_contains("shared", k.cast("bigint")))
     )
     return cut.select("page_id", "url", F.array_join(kept, "\n").alias("text"))

@@ -59,3 +59,13 @@ def test_main_text_without_the_frame_of_a_site(spark):
     assert all(got[i] == f"Story {i} & more" for i in range(12))
     assert got[20] == got[21] == "Title\nOne\nTwo lines" and got[22] == got[23] == ""
     assert main_text(table.where("false")).count() == 0
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    frame = "<div>Our shop</div><div>{}</div><div>All rights reserved</div>"
+    pages = [(1, "http://s.example/a?x=1", "One"), (2, "http://s.example/a?x=2", "One"), (3, "http://s.example/b", "One")]
+    pages += [(3, "http://s.example/b", "One"), (4, "http://s.example/c", "Two"), (5, "http://mirror.example/", "Two"), (6, "http://mirror.example/", "Two")]
+    table = spark.createDataFrame([(i, u, frame.format(t)) for i, u, t in pages], "page_id int, url string, html string")
+    got = sorted((r.page_id, r.text) for r in main_text(table).collect())
+    alone = "Our shop\nTwo\nAll rights reserved"
+    assert got == [(1, "One"), (2, "One"), (3, "One"), (3, "One"), (4, "Two"), (5, alone), (6, alone)]
