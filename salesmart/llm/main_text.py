@@ -157,11 +157,24 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(out) > 10_000:
                 yield _found(out, [])
                 out = []
-    yield _found(out, [first, last] if first else [])
+    yield _found(out, [first | {"side": 0}, last | {"side": 1}] if first else [])
+
+
+def _compare_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shared lines of each task's last page (side 1) and the next task's first one (side 0)."""
+    last = None
+    for batch in batches:
+        out = []
+        for page in batch.to_pylist():
+            if page["side"] == 0 and last and last["host"] == page["host"]:
+                left, right = shared_lines(last["hashes"], page["hashes"])
+                out += [(last["page"], left), (page["page"], right)] if left else []
+            last = page
+        yield _found(out, [])
 
 
 _EDGE = pa.struct(
-    [("host", pa.string()), ("path", pa.string()), ("page", pa.string()), ("hashes", pa.list_(pa.int64()))]
+    [("side", pa.int32()), ("host", pa.string()), ("path", pa.string()), ("page", pa.string()), ("hashes", pa.list_(pa.int64()))]
 )
 
 
@@ -186,7 +199,7 @@ def template_lines(lines: DataFrame) -> DataFrame:
     spread over many tasks; where one task's pages end and the next one's begin,
     those two pages are compared in a second step.
     """
-    kind = "page string, shared array<bigint>, edge struct<host:string,path:string,page:string,hashes:array<bigint>>"
+    kind = "page string, shared array<bigint>, edge struct<side:int,host:string,path:string,page:string,hashes:array<bigint>>"
     order = ["host", "path", "page"]
     distinct = lines.groupBy("page").agg(
         F.min("host").alias("host"), F.min("path").alias("path"), F.any_value("hashes").alias("hashes")
@@ -195,9 +208,9 @@ def template_lines(lines: DataFrame) -> DataFrame:
         distinct.select(*order, "hashes").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, kind),
         "shared-lines",
     )
-    # at most two pages from each task
-    edges = compared.where("edge IS NOT NULL").select("edge.*").coalesce(1).sortWithinPartitions(*order)
-    across = edges.mapInArrow(_compare, kind)
+    # Two rows from each task, the same page twice if it had only one. Tasks hold consecutive ranges, so sides alternate.
+    edges = compared.where("edge IS NOT NULL").select("edge.*").coalesce(1).sortWithinPartitions(*order, "side")
+    across = edges.mapInArrow(_compare_across, kind)
     return (
         compared.select("page", "shared").union(across.select("page", "shared")).where("page IS NOT NULL")
         .select("page", F.explode("shared").alias("at"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.main_text import main_text, shared_lines
+from salesmart.llm.main_text import main_text, shared_lines, template_lines
 from salesmart.llm.url_rules import RULES, judge_urls
 
 
@@ -69,3 +69,20 @@ def test_copies_of_a_page_keep_their_text(spark):
     got = sorted((r.page_id, r.text) for r in main_text(table).collect())
     alone = "Our shop\nTwo\nAll rights reserved"
     assert got == [(1, "One"), (2, "One"), (3, "One"), (3, "One"), (4, "Two"), (5, alone), (6, alone)]
+
+
+def test_only_neighbours_are_compared(spark):
+    pages = [(1, "http://s.example/a", "<p>Same<p>One"), (2, "http://s.example/b", "<p>Two"), (3, "http://s.example/c", "<p>Same<p>Three")]
+    table = spark.createDataFrame(pages, "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in main_text(table).collect()} == {1: "Same\nOne", 2: "Two", 3: "Same\nThree"}
+    assert [r.text for r in main_text(table.where("page_id = 1")).collect()] == ["Same\nOne"]
+
+
+def test_neighbours_in_different_tasks_are_compared(spark):
+    lines = spark.createDataFrame([("h", f"/{i:02d}", f"p{i}", [7, i + 100]) for i in range(12)], "host string, path string, page string, hashes array<bigint>")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        assert {r.page: r.shared for r in template_lines(lines).collect()} == {f"p{i}": [0] for i in range(12)}
+    finally:
+        spark.conf.unset(coalesce)
