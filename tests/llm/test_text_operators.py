@@ -17,6 +17,7 @@ import zlib
 import pytest
 import sentencepiece
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 from salesmart.llm import decontaminate, language_model, passages, pieces, private_data, quality_rules, quality_votes, simhash
@@ -123,6 +124,23 @@ def test_repeated_passages_are_removed(docs, empty):
     assert passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_a_line_in_many_documents_fills_no_bucket(spark, monkeypatch):
+    rng = random.Random(8)
+    prose = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    line, passage = prose(12), prose(9)
+    texts = [f"{prose(22)} {line} {passage if i % 9 == 0 else prose(9)} {prose(15)}" for i in range(600)]
+    rows = list(enumerate(texts)) + [(0, texts[0]), (700, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    removed = lambda: sorted((r.doc_id, r.n_removed, r.text) for r in passages.remove_repeated_passages(docs).collect())
+    whole = removed()
+    monkeypatch.setattr(passages, "BUCKET_BYTES", 10_000)
+    plan, held = passages.bucket_plan(docs, 20), collections.Counter()
+    for r in passages.packed_windows(docs, 20, *plan).where("bucket >= 0").collect():
+        held[r.bucket] += len(zstandard.decompress(r.texts))
+    assert plan[1] and max(held.values()) <= passages.CROWDED * passages.BUCKET_BYTES
+    assert removed() == whole and {n for _, n, _ in whole} == {0, 21, 58}
+
+
 def test_rows_with_one_id_are_not_held_against_each_other(spark):
     text = " ".join(f"w{i}" for i in range(40))
     rows = spark.createDataFrame([(1, text), (1, text), (None, None)], "doc_id bigint, text string")
