@@ -164,10 +164,18 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """The documents whose id is the smallest of their near-duplicate group, unchanged."""
-    groups = near_duplicates(docs, id_col, text_col, shingle)
-    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_id"))
-    return docs.join(firsts, docs[id_col] == firsts["first_id"], "left_semi")
+    """One row of each near-duplicate group, unchanged: the one with the smallest id.
+
+    Of rows that share this id one stays. Rows with a null id are judged like any
+    other and come after all ids, so one stays only where its whole group has none.
+    """
+    # stored, so that a row keeps its number when it is read again
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    doc = F.col("doc")
+    place = F.struct(doc[id_col].isNull().alias("unnamed"), doc[id_col].alias("id"), F.col("row").alias("row"))
+    groups = near_duplicates(rows.select(place.alias("place"), doc[text_col].alias("text")), "place", "text", shingle)
+    firsts = groups.where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(firsts, "row", "left_semi").select("doc.*")
 
 
 def simhash_groups(spark, sf_dir: str) -> DataFrame:

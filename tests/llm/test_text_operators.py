@@ -68,6 +68,15 @@ def test_fingerprints_and_groups(docs, empty):
     assert {r.doc_id for r in simhash.keep_one_of_each(docs).collect()} == set(group)
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    texts = ["a b c d", "e f g h", "i j k l", "m n o p"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[2]), (5, texts[3]), (None, texts[3])]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, row string").repartition(3)
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.schema == docs.schema
+    assert sorted((r.text, r.doc_id, r.row) for r in kept.collect()) == list(zip(texts, [None, None, 5, 5], "xxxx", strict=True))
+
+
 def test_crowded_and_plain_links_find_the_same_groups(spark):
     rng = random.Random(3)
     prints = {0, 1, 3, 7, 1 << 63}
