@@ -4,9 +4,10 @@ Identifiers (email and IP addresses, card and phone numbers) are found by
 pattern. Removing them alone is not enough where other words reveal them, such
 as a name that stands beside the same number in many places. Corpus
 co-occurrence measures that: a word next to an identifier discloses
-``log2(P(identifier | word) / P(identifier))`` bits. A word that does so in
-several different surroundings is replaced wherever it occurs: by a general
-label, or by nothing where it all but names the identifier.
+``log2(P(identifier | word) / P(identifier))`` of the ``-log2 P(identifier)`` bits
+that name it. A word that discloses most of them in several different
+surroundings is replaced wherever it occurs: by a general label, or by nothing
+where it all but names the identifier.
 """
 
 from __future__ import annotations
@@ -41,14 +42,15 @@ class Disclosure:
     ``places``: different surroundings in which word and identifier must meet.
     ``share``: of all the word's occurrences, those beside the identifier.
     ``remove_share``: from this share on the word is removed, not generalised.
-    ``bits``: information that the word must carry about the identifier.
+    ``told``: of the bits that name the identifier, the share that the word must
+    disclose, from 0 to 1. It means the same in tables of every size.
     """
 
     near: int = 3
     places: int = 3
     share: float = 0.5
     remove_share: float = 0.9
-    bits: float = 8.0
+    told: float = 0.8
 
 
 def _valid(kind: str, hit: Column) -> Column:
@@ -107,7 +109,7 @@ def revealing_terms(found: DataFrame, limits: Disclosure = Disclosure()) -> Data
     count once, so copies of a document add no evidence. Words without a letter
     are never terms.
     """
-    beside = (
+    around = (
         found.where("size(identifiers) > 0")
         .select("text", F.explode("identifiers").alias("i"))
         .select(
@@ -123,7 +125,10 @@ def revealing_terms(found: DataFrame, limits: Disclosure = Disclosure()) -> Data
         .select("identifier", F.concat("b", "a").alias("words"))
         .groupBy("identifier", "words")
         .agg(F.count("*").alias("times"))
-        .select("identifier", "times", F.explode(F.array_distinct(F.transform("words", _bare))).alias("term"))
+    )
+    around = stored(around, "surroundings")
+    beside = (
+        around.select("identifier", "times", F.explode(F.array_distinct(F.transform("words", _bare))).alias("term"))
         .where(F.col("term").rlike(r"\p{L}"))
     )
     pairs = stored(
@@ -132,17 +137,18 @@ def revealing_terms(found: DataFrame, limits: Disclosure = Disclosure()) -> Data
         .where(F.col("places") >= limits.places),
         "disclosures",
     )
-    total = found.agg(F.sum(F.size("identifiers"))).first()[0] or 0
-    names = found.select(F.explode("identifiers.value").alias("identifier")).groupBy("identifier").count()
+    total = around.count()
+    names = around.groupBy("identifier").count()
     words = found.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
     counts = words.groupBy("word").count().groupBy(_bare(F.col("word")).alias("term")).agg(F.sum("count").alias("uses"))
     share = F.least(F.col("together") / F.col("uses"), F.lit(1.0))
+    named_by = F.log2(F.lit(total) / F.col("count"))
     return (
         pairs.join(counts, "term")
         .join(names, "identifier")
         .withColumn("share", share)
         .where(F.col("share") >= limits.share)
-        .where(F.log2(F.col("share") * total / F.col("count")) >= limits.bits)
+        .where(F.log2("share") + named_by >= limits.told * named_by)
         .groupBy("term")
         .agg((F.max("share") >= limits.remove_share).alias("removed"))
     )

@@ -184,13 +184,25 @@ def test_words_that_reveal_an_identifier_are_masked(spark):
     beside = [f"{a} Korvath mails k@mail.example {b}" for a, b in ("ab", "cd", "ef", "gh")]
     others = [f"plain {i} mails x{i}@mail.example and more" for i in range(400)]
     docs = spark.createDataFrame(list(enumerate([*beside, *others, "Ask korvath."])), "doc_id int, text string")
-    limits = private_data.Disclosure(bits=5)
-    found = private_data.find_private_data(docs, limits=limits).select("doc_id", private_data.masked_text(F.col("text"), F.col("spans")).alias("text"))
+    found = private_data.find_private_data(docs).select("doc_id", private_data.masked_text(F.col("text"), F.col("spans")).alias("text"))
     got = {r.doc_id: r.text for r in found.collect()}
     assert got[0].startswith("a [TERM] ") and "[EMAIL]" in got[0] and got[404] == "Ask [TERM]."
     assert got[10] == "plain 6 mails [EMAIL] and more"
 
 
+def test_frequent_identifiers_and_small_tables_are_masked_too(spark):
+    # names and addresses are made up for the test
+    beside = [f"{a} Korvath mails k@mail.example {b}" for a, b in ("ab", "cd", "ef", "gh")]
+    others = [f"plain {i} mails x{i}@mail.example and more" for i in range(4)]
+    masked = private_data.masked_text(F.col("text"), F.col("spans")).alias("text")
+    for copies in (1, 50):
+        docs = spark.createDataFrame(list(enumerate([*beside * copies, *others])), "doc_id int, text string")
+        texts = {r.text for r in private_data.find_private_data(docs).select(masked).collect()}
+        assert not any("Korvath" in t for t in texts)
+        # in copies, even this word stands beside one address nearly always
+        assert copies > 1 or "a  mails [EMAIL] b" in texts and "plain 0 mails [EMAIL] and more" in texts
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     rng = random.Random(4)
     for _ in range(500):
