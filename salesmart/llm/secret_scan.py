@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.char_network import AFTER, BEFORE, CharacterNetwork, calibrated, train, views
+from salesmart.llm.store import stored
 
 #: Pattern of each known form, the group that holds the secret, and its least length.
 FORMS = {
@@ -96,7 +97,8 @@ def corpus_findings(docs: DataFrame, rows: int, text_col: str = "text") -> list[
                 if found:
                     yield _findings(found)
 
-    found = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "before string, value string, after string, label int").distinct()
+    found = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "before string, value string, after string, label int")
+    found = stored(found.distinct(), "secret-findings")
     pick = lambda label: found.where(F.col("label") == label).orderBy(F.xxhash64("value", "before", "after"), "value", "before").limit(rows // 2)
     return [tuple(r) for r in pick(1).unionByName(pick(0)).collect()]
 
