@@ -22,20 +22,7 @@ from pyspark.sql import types as T
 from salesmart.plans import gold, silver
 from salesmart.sources.bronze import declare_table, overwrite_keeping_schema
 from salesmart.sources.raw import CATALOG_FEEDS, ORDER_FEEDS, RAW_TABLES, feed_rows, runs_of
-
-def shared_work_dir(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables: ``spark.checkpoint.dir``, else the SQL warehouse folder."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (d or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
+from salesmart.storage import path_exists, shared_work_dir
 
 def source_state(spark: SparkSession, source_dir: str) -> str:
     """A digest of the names, sizes and times of the raw feed files under ``source_dir``."""
