@@ -37,34 +37,35 @@ def chunk_codes(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.int32).ravel()
 
 
+def packed_chunks(batches: Iterator[pa.RecordBatch], split: Callable[[str], list], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Pack rows of (doc_id, text) into one row for each chunk: ids, sizes, codes and words, as in :func:`word_chunks`."""
+    rows, codes, words, size = [], [], {}, 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part, sizes = batch.slice(at, 500), []
+            for text in part["text"]:
+                text = text.as_py() or ""
+                found = split(text)
+                codes.append(np.array([words.setdefault(w, len(words)) for w in found], dtype=np.int32))
+                sizes.append(len(found))
+                size += len(text)
+            # a copy, as a slice would keep the texts of its whole batch in memory
+            rows.append((part["doc_id"].take(pa.array(np.arange(len(sizes)))), sizes))
+            if size > chunk_bytes:
+                yield _packed(rows, codes, words)
+                rows, codes, words, size = [], [], {}, 0
+    if rows:
+        yield _packed(rows, codes, words)
+
+
 def word_chunks(docs: DataFrame, split: Callable[[str], list], chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row for each chunk of documents: their ids, their numbers of words, word numbers and distinct words.
 
     ``split`` gives the words of a text; a null text is split as an empty one. The
     doc_id may have any type, also a struct that carries more about a document.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, codes, words, size = [], [], {}, 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part, sizes = batch.slice(at, 500), []
-                for text in part["text"]:
-                    text = text.as_py() or ""
-                    found = split(text)
-                    codes.append(np.array([words.setdefault(w, len(words)) for w in found], dtype=np.int32))
-                    sizes.append(len(found))
-                    size += len(text)
-                # a copy, as a slice would keep the texts of its whole batch in memory
-                rows.append((part["doc_id"].take(pa.array(np.arange(len(sizes)))), sizes))
-                if size > chunk_bytes:
-                    yield _packed(rows, codes, words)
-                    rows, codes, words, size = [], [], {}, 0
-        if rows:
-            yield _packed(rows, codes, words)
-
     kind = docs.schema["doc_id"].dataType.simpleString()
     chunks = docs.select("doc_id", "text").mapInArrow(
-        run, f"ids array<{kind}>, sizes array<bigint>, codes binary, words array<string>"
+        lambda batches: packed_chunks(batches, split, chunk_bytes), f"ids array<{kind}>, sizes array<bigint>, codes binary, words array<string>"
     )
     return stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "word-chunks")
