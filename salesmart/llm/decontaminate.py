@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 ERROR_SHARE = 0.05
-#: Shorter items occur by chance and prove no leak.
-LEAST_CHARS = 40
+#: Shorter items must stand in a text unchanged and as whole words.
+EDITED_CHARS = 40
+#: Items of fewer words stand in many texts by chance and prove no leak.
+LEAST_WORDS = 3
 BLOCK_CHARS = 4 << 20
 
 _GAPS = re.compile(r"[\W_]+")
@@ -59,7 +61,8 @@ class ItemSearch:
     """An automaton over the pieces of a block of items."""
 
     def __init__(self, items: list[tuple[str, str]], error_share: float):
-        self.items = [(key, text, int(len(text) * error_share)) for key, text in items]
+        is_long = lambda text: len(text) >= EDITED_CHARS
+        self.items = [(key, text, int(len(text) * error_share)) if is_long(text) else (key, f" {text} ", 0) for key, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, errors) in enumerate(self.items):
             cuts = [len(text) * k // (errors + 1) for k in range(errors + 2)]
@@ -72,7 +75,7 @@ class ItemSearch:
 
     def find(self, text: str) -> list[tuple[str, int]]:
         """(item, distance) for each item that the text contains within its error budget."""
-        text, found, tried = plain(text), {}, set()
+        text, found, tried = f" {plain(text)} ", {}, set()
         if not len(self.automaton):
             return []
         for end, (length, places) in self.automaton.iter(text):
@@ -98,7 +101,7 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[t
     block, size = [], 0
     for key, text in benchmark.select(F.col(id_col).cast("string"), F.col(text_col).cast("string")).toLocalIterator():
         item = plain(text)
-        if key is None or len(item) < LEAST_CHARS:
+        if key is None or item.count(" ") + 1 < LEAST_WORDS:
             continue
         block.append((key, item))
         size += len(item)
@@ -135,7 +138,8 @@ def benchmark_matches(
     """Return (doc_id, item_id, distance) for every benchmark item that a document contains.
 
     ``distance`` is the smallest edit distance found. Null texts and items with a
-    null id or fewer than 40 characters match nothing. Repeated documents give
+    null id or fewer than three words match nothing. Items of fewer than 40 characters
+    match only as whole words and without edits. Repeated documents give
     repeated rows; repeated item ids count as one item.
     """
     kind = benchmark.schema[item_id_col].dataType

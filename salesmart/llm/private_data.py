@@ -12,6 +12,7 @@ where it all but names the identifier.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -102,6 +103,18 @@ def _bare(word: Column) -> Column:
     return F.regexp_replace(F.lower(word), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
 
 
+def _next_words(window: Callable[[str], Column], room: str, near: int) -> Column:
+    """At least ``near`` whole words beside an identifier, or all that there are.
+
+    ``window`` gives the text within a distance, ``room`` the characters that there are.
+    A short window nearly always does; very long words need a longer one.
+    """
+    words = lambda size: F.regexp_extract_all(window(size), F.lit(WORD), F.lit(0))
+    # the outermost word of a window may be cut
+    tries = [F.when((F.size(words(n)) > near) | (F.expr(room) <= int(n)), words(n)) for n in ("200", "5000")]
+    return F.coalesce(*tries, words(room))
+
+
 def revealing_terms(found: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     """Return (term, removed) for the words of the corpus that give an identifier away.
 
@@ -109,18 +122,15 @@ def revealing_terms(found: DataFrame, limits: Disclosure = Disclosure()) -> Data
     count once, so copies of a document add no evidence. Words without a letter
     are never terms.
     """
+    before = lambda n: F.expr(f"substring(text, int(greatest(i.start - {n} + 1, 1)), int(least(i.start, {n})))")
+    after = lambda n: F.expr(f"substring(text, int(i.end + 1), int({n}))")
     around = (
         found.where("size(identifiers) > 0")
         .select("text", F.explode("identifiers").alias("i"))
         .select(
             F.col("i.value").alias("identifier"),
-            F.expr("substring(text, int(greatest(i.start - 199, 1)), int(least(i.start, 200)))").alias("before"),
-            F.expr("substring(text, int(i.end + 1), 200)").alias("after"),
-        )
-        .select(
-            "identifier",
-            F.slice(F.reverse(F.regexp_extract_all("before", F.lit(WORD), F.lit(0))), 1, limits.near).alias("b"),
-            F.slice(F.regexp_extract_all("after", F.lit(WORD), F.lit(0)), 1, limits.near).alias("a"),
+            F.slice(F.reverse(_next_words(before, "i.start", limits.near)), 1, limits.near).alias("b"),
+            F.slice(_next_words(after, "length(text) - i.end", limits.near), 1, limits.near).alias("a"),
         )
         .select("identifier", F.concat("b", "a").alias("words"))
         .groupBy("identifier", "words")
@@ -161,22 +171,24 @@ def find_private_data(
 
     ``spans`` adds revealing words that overlap no identifier; their value is
     ``removed`` or ``general``. A null text counts as empty, and repeated rows
-    stay repeated. ``rest`` is a struct of all columns of ``docs`` but the text.
+    stay repeated, as do rows whose id is null. ``rest`` is a struct of all columns of ``docs`` but the text.
     """
     rest = F.struct(*[docs[c] for c in docs.columns if c != text_col])
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), rest.alias("rest"))
+    # tells rows without an id apart; rows with equal texts use the same terms
+    own = F.xxhash64("text").alias("own")
     found = rows.withColumn("identifiers", identifier_spans(F.col("text")))
     terms = stored(revealing_terms(found, limits), "terms")
     if terms.isEmpty():
         return found.withColumn("spans", F.col("identifiers"))
     used = (
-        rows.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("w"))
+        rows.select(own, F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("w"))
         .withColumn("term", _bare(F.col("w")))
         .join(terms, "term")
-        .select("doc_id", "term", "removed")
+        .select("own", "term", "removed")
         .distinct()
-        .groupBy("doc_id")
+        .groupBy("own")
         .agg(F.collect_list(F.struct("term", "removed")).alias("terms"))
     )
     edge = r"[\p{L}\p{N}]"
@@ -193,7 +205,7 @@ def find_private_data(
     apart = F.filter(
         named, lambda s: ~F.exists("identifiers", lambda i: (i["start"] < s["end"]) & (s["start"] < i["end"]))
     )
-    return found.join(stored(used, "term-uses"), "doc_id", "left").select(
+    return found.withColumn("own", own).join(stored(used, "term-uses"), "own", "left").select(
         "doc_id", "text", "identifiers", F.array_sort(F.concat("identifiers", apart)).alias("spans"), "rest"
     )
 

@@ -190,6 +190,19 @@ def test_words_that_reveal_an_identifier_are_masked(spark):
     assert got[10] == "plain 6 mails [EMAIL] and more"
 
 
+def test_long_words_and_missing_ids_hide_no_revealing_word(spark):
+    # names and addresses are made up for the test
+    apart = ["z" * n for n in (3, 210, 6000, 250, 199)]
+    beside = [f"{a} Korvath {a} k@mail.example {a} Zelmire" for a in apart]
+    others = [f"plain {i} mails x{i}@mail.example and more" for i in range(20)]
+    docs = spark.createDataFrame([(None, t) for t in [*beside, *others]], "doc_id int, text string")
+    masked = private_data.masked_text(F.col("text"), F.col("spans"))
+    texts = [r[0] for r in private_data.find_private_data(docs).select(masked).collect()]
+    assert len(texts) == 25 and not any("Korvath" in t or "Zelmire" in t for t in texts)
+    assert sum("and more" in t for t in texts) == 20
+    assert private_data.find_private_data(docs.where("false")).count() == 0
+
+
 def test_frequent_identifiers_and_small_tables_are_masked_too(spark):
     # names and addresses are made up for the test
     beside = [f"{a} Korvath mails k@mail.example {b}" for a, b in ("ab", "cd", "ef", "gh")]
@@ -224,6 +237,15 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert decontaminate.benchmark_matches(docs, items.where("false")).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    texts = ["Name the red planet!", "So, name the RED planet: Mars", "rename the red planets", "name the rod planet", "two words", None, ""]
+    docs = spark.createDataFrame([(None if i == 1 else i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, hit string")
+    items = spark.createDataFrame([(1, "Name the red planet"), (2, "two words"), (3, "")], "item_id int, text string")
+    assert {tuple(r) for r in decontaminate.benchmark_matches(docs, items).collect()} == {(0, 1, 0), (None, 1, 0)}
+    assert decontaminate.without_benchmark(docs, items).columns == docs.columns
+    assert decontaminate.without_benchmark(docs, items).count() == 5
+
+
 def test_pieces_are_those_of_the_model(docs, empty):
     model = pieces.read_model()
     own = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
