@@ -15,8 +15,10 @@ import hashlib
 import re
 import threading
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.plans import gold, silver
@@ -126,20 +128,33 @@ class Warehouse:
         return silver.catalog_batches(self.feed("pizzas"), self.feed("pizza_types"), self.catalog_runs())
 
     def order_lines(self) -> DataFrame:
-        """The cumulative order-lines table after every order run."""
-        return self.materialize(
+        """The cumulative order-lines table after every order run; also records the files that it consumed."""
+        rows = self.materialize(
             "silver_order_lines",
             lambda: silver.fold_order_lines(self.order_batches()),
             schema=silver.ORDER_LINES_SCHEMA,
         )
+        self._consumed(ORDER_FEEDS)
+        return rows
 
     def price_history(self) -> DataFrame:
-        """The effective-dated price history after every catalog run."""
-        return self.materialize(
+        """The effective-dated price history after every catalog run; also records the files that it consumed."""
+        rows = self.materialize(
             "silver_price_history",
             lambda: silver.fold_price_history(self.catalog_batches()),
             schema=silver.HISTORY_SCHEMA,
         )
+        self._consumed(CATALOG_FEEDS)
+        return rows
+
+    def _consumed(self, feeds: tuple[str, ...]) -> DataFrame:
+        files = [self.feed(f).select(F.lit(f).alias("feed"), "file_name", "landed_at") for f in feeds]
+        return self.materialize(f"consumed_{feeds[0]}", lambda: reduce(DataFrame.unionByName, files).distinct(), register=True)
+
+    def consumed_files(self) -> DataFrame:
+        """(feed, file_name, landed_at) of every landing file that the silver tables hold; these may be archived."""
+        self.order_lines(), self.price_history()
+        return self._consumed(ORDER_FEEDS).unionByName(self._consumed(CATALOG_FEEDS))
 
     def priced_lines(self) -> DataFrame:
         """Every stored order line priced as of its order date."""
