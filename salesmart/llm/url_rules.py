@@ -44,15 +44,32 @@ def url_key(url: Column) -> Column:
     return F.when(whole != "", whole)
 
 
+def link_target(url: Column, target: Column) -> Column:
+    """The URL that ``target`` means on the page ``url``: whole, without scheme, from the host's root or from the page's folder."""
+    there = F.regexp_extract(target, r"^[^?#]*", 0)
+    folder = F.coalesce(F.nullif(F.regexp_extract(url_path(url), r"^(?s).*/", 0), F.lit("")), F.lit("/"))
+    path = F.when(there == "", url_path(url)).when(there.startswith("/"), there).otherwise(F.concat(folder, there))
+    steps = F.aggregate(
+        F.split(path, "/"),
+        F.array().cast("array<string>"),
+        lambda done, x: F.when(x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(x == ".", done)
+        .otherwise(F.concat(done, F.array(x))),
+    )
+    inside = F.concat(F.lit("http://"), url_host(url), F.array_join(steps, "/"))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(url_host(url) != "", inside)
+    )
+
+
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Links (a, b) between the keys of pages and of the canonical or refresh target their HTML names."""
     url, html = F.col(url_col), F.col(html_col)
     targets = F.array(*[F.regexp_extract(html, p, 1) for p in (_CANONICAL, _REFRESH)])
     rows = pages.select(url.alias("url"), F.explode(targets).alias("target")).where("target != ''")
-    absolute = F.when(F.col("target").startswith("/") & ~F.col("target").startswith("//"),
-                      F.concat(F.lit("http://"), url_host(F.col("url")), F.col("target")))
-    absolute = absolute.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), F.col("target")))
-    return rows.select(url_key(F.col("url")).alias("a"), url_key(absolute.otherwise(F.col("target"))).alias("b"))
+    return rows.select(url_key(F.col("url")).alias("a"), url_key(link_target(F.col("url"), F.col("target"))).alias("b"))
 
 
 def fitting_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
