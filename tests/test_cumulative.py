@@ -84,3 +84,18 @@ def test_several_rows_for_a_stored_key_fail(spark):
     with pytest.raises(Exception, match="several source rows"):
         _apply(spark, table, [2], [(2, 1, "b"), (2, 1, "c")])
     assert table.rows().count() == 1 and table.version() == 1
+
+
+def test_merged_versions_can_be_written_again(spark):
+    table = _table(spark)
+    rows = lambda *r: spark.createDataFrame(r, table.schema)
+    table.merge(rows((1, "a"), (2, "b"), (15, "z"), (None, "x")), 0)
+    for _ in range(2):  # the second pass repeats the version, as after a failure before its checkpoint
+        held = table.merge(rows((1, "c"), (3, "d"), (None, "x")), 1)
+        assert rows_of(held) == rows_of(rows((1, "a"), (2, "b")))
+        assert rows_of(table.rows()) == rows_of(rows((1, "c"), (2, "b"), (3, "d"), (15, "z"), (None, "x"), (None, "x")))
+    assert rows_of(table.rows(below=1)) == rows_of(rows((1, "a"), (2, "b"), (15, "z"), (None, "x")))
+    # the bucket of key 15 keeps its files
+    assert (1, 0) in table._parts() and (0, 1) in table._parts()
+    table.merge(rows((1, "e")).where("false"), 2)
+    assert table.rows().count() == 6
