@@ -8,6 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from salesmart.operators.marts import monthly_metric
+from salesmart.plans import gold, silver
 from tests.conftest import rows_of
 
 DAY = datetime.date
@@ -26,3 +27,31 @@ def test_active_days_count_the_ends_of_a_month_and_missing_dates_in_one_shuffle(
     assert rows_of(out) == [("2024-01", "a", 4, 10, 2.5), ("2024-02", "a", 1, 5, 5.0)]
     out.collect()
     assert len(_shuffles(out)) == 1
+
+
+def test_preaggregate_equals_grouped_priced_lines_and_shuffles_no_texts(spark):
+    product = lambda sku, name, price, day: ("p", sku, "s", price, name, "Classic", "Basil, Ham", day)
+    history = spark.createDataFrame(
+        [
+            product("a_s", "A", None, DAY(2024, 1, 1)),
+            # the same version twice, with other names and with equal ones
+            product("b_s", "B", 2, DAY(2024, 1, 1)), product("b_s", "C", 2, DAY(2024, 1, 1)),
+            product("b_s", "B", 3, DAY(2024, 1, 2)), product("b_s", "B", 3, DAY(2024, 1, 2)),
+            product("c_s", "B", 3, DAY(2024, 1, 2)),
+            product(None, "D", 3, DAY(2024, 1, 1)),
+        ],
+        "product_id string, sku string, size string, price int, name string, category string, components string, effective_date date",
+    ).withColumn("price", F.col("price").cast("decimal(4,2)"))
+    lines = [
+        (str(i), DAY(2024, 1, 1 + i % 3), "12:00:00", None if sku is None else f"{sku}{i}", sku, None if i % 5 == 0 else i)
+        for sku in ("a_s", "b_s", "c_s", "unknown", None)
+        for i in range(12)
+    ]
+    priced = silver.price_lines(spark.createDataFrame(lines, silver.ORDER_LINES_SCHEMA), history)
+    plain = priced.groupBy(*gold.PREAGG_KEYS).agg(
+        F.count("*").alias("lines"), F.count("price").alias("priced"), F.sum("price").alias("price_sum"), F.sum("quantity").alias("quantity_sum")
+    )
+    pre = gold.daily_preaggregate(priced, history)
+    assert rows_of(pre) == rows_of(plain)
+    pre.collect()
+    assert not [keys for keys in _shuffles(pre) if "components" in keys]
