@@ -55,3 +55,21 @@ def test_preaggregate_equals_grouped_priced_lines_and_shuffles_no_texts(spark):
     assert rows_of(pre) == rows_of(plain)
     pre.collect()
     assert not [keys for keys in _shuffles(pre) if "components" in keys]
+
+
+def test_headers_are_shuffled_once_for_both_of_their_joins(spark):
+    at = datetime.datetime(2024, 1, 1, 23)
+    headers = spark.createDataFrame([(at, str(i), at.date(), "12:00:00") for i in range(4)], "landed_at timestamp_ntz, order_id string, order_date date, order_time string")
+    lines = spark.createDataFrame([(at, str(i), str(i % 2), "a_s", 1) for i in range(6)], "landed_at timestamp_ntz, line_id string, order_id string, sku string, quantity int")
+    runs = spark.createDataFrame([(at, 1, at, at)], "run_at timestamp_ntz, run_no int, orders_at timestamp_ntz, order_details_at timestamp_ntz")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        batches = silver.batches_from_clean(headers, lines, runs)
+        got = batches.collect()
+        plan = batches._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r.order_id, r.line_id or "") for r in got) == [("0", "0"), ("0", "2"), ("0", "4"), ("1", "1"), ("1", "3"), ("1", "5"), ("2", ""), ("3", "")]
+    reused = re.findall(r"ReusedExchange \[(.*?)\]", plan)
+    assert [columns for columns in reused if "run_at" in columns and "order_time" in columns], reused
