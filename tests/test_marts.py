@@ -1,4 +1,4 @@
-"""The pre-aggregate and the monthly marts against plain aggregates, and what they shuffle."""
+"""The tables behind the marts against plain aggregates, and what they shuffle."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from salesmart.cumulative import order_lines_table
 from salesmart.operators.marts import monthly_metric
 from salesmart.plans import gold, silver
 from tests.conftest import rows_of
@@ -73,3 +74,13 @@ def test_headers_are_shuffled_once_for_both_of_their_joins(spark):
     assert sorted((r.order_id, r.line_id or "") for r in got) == [("0", "0"), ("0", "2"), ("0", "4"), ("1", "1"), ("1", "3"), ("1", "5"), ("2", ""), ("3", "")]
     reused = re.findall(r"ReusedExchange \[(.*?)\]", plan)
     assert [columns for columns in reused if "run_at" in columns and "order_time" in columns], reused
+
+
+def test_runs_of_a_stored_key_are_grouped_and_ordered_in_one_shuffle(spark):
+    table = order_lines_table(spark, "unused")
+    row = lambda day, sku: (datetime.datetime(2024, 1, day), "1", DAY(2024, 1, 1), "12:00:00", "7", sku, 1, 64)
+    kinds = "run_at timestamp_ntz, order_id string, order_date date, order_time string, line_id string, sku string, quantity int, bucket bigint"
+    sent = table._sent(spark.createDataFrame([row(2, "b_s"), row(1, "a_s")], kinds))
+    got = sorted(sent.collect(), key=lambda r: r.run_at)
+    assert [(r.sent[0].sku, r.before and r.before[0].sku, r.last) for r in got] == [("a_s", None, False), ("b_s", "a_s", True)]
+    assert len(_shuffles(sent)) == 1
