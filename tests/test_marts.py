@@ -84,3 +84,20 @@ def test_runs_of_a_stored_key_are_grouped_and_ordered_in_one_shuffle(spark):
     got = sorted(sent.collect(), key=lambda r: r.run_at)
     assert [(r.sent[0].sku, r.before and r.before[0].sku, r.last) for r in got] == [("a_s", None, False), ("b_s", "a_s", True)]
     assert len(_shuffles(sent)) == 1
+
+
+def test_only_lines_that_several_runs_hold_are_shuffled_to_find_the_newest(spark):
+    at = [datetime.datetime(2024, 1, d, 23) for d in (1, 2, 3)]
+    # the third run brings headers only, so it uses the second run's lines again
+    runs = spark.createDataFrame([(at[0], 1, at[0], at[0]), (at[1], 2, at[1], at[1]), (at[2], 3, at[2], at[1])],
+                                 "run_at timestamp_ntz, run_no int, orders_at timestamp_ntz, order_details_at timestamp_ntz")
+    headers = spark.createDataFrame([(t, o, t.date(), "12:00:00") for t in at for o in "12"], "landed_at timestamp_ntz, order_id string, order_date date, order_time string")
+    line = lambda t, line_id, order_id, sku: (line_id, order_id, sku, "1", t)
+    sent = [line(at[0], "7", "1", "a_s"), line(at[0], "7", "1", "a_s"), line(at[0], "8", "1", "a_s"), line(at[0], "9", "3", "a_s"),
+            line(at[1], "8", "1", "b_s"), line(at[1], "10", "1", "c_s")]
+    raw = spark.createDataFrame(sent, "order_details_id string, order_id string, pizza_id string, quantity string, landed_at timestamp_ntz")
+    batches = silver.batches_from_clean(headers, silver.clean_lines_with_arrivals(raw), runs)
+    assert {r.line_id for r in batches.filter("once").collect()} == {"7", None}
+    plain = silver.fold_order_lines(silver.batches_from_clean(headers, silver.clean_lines(raw), runs))
+    assert rows_of(silver.fold_order_lines(batches)) == rows_of(plain)
+    assert {(r.line_id, r.sku) for r in plain.collect()} == {("7", "a_s"), ("8", "b_s"), ("10", "c_s"), (None, None)}
